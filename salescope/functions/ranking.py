@@ -34,16 +34,19 @@ def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str
     * ``rank``: 1 + the number of rows with a strictly greater value (ties share, gaps follow);
     * ``running_sum``: sum of `value` over rows 1..row_number (NULL values add nothing).
     """
-    buckets = buckets or default_buckets(df)
+    buckets = max(1, buckets or default_buckets(df))
     key = F.col(value).cast("double")
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, fractions, accuracy).alias(_BOUNDS))
-    # Number of bounds at or above the value: 0 for the largest values, growing as they fall.
-    bucket = F.when(key.isNull(), F.lit(buckets)).otherwise(
-        F.size(F.filter(F.col(_BOUNDS), lambda b: b >= key)))
-    bucketed = (df.crossJoin(F.broadcast(bounds))
-                .withColumn(_BUCKET, bucket.cast("int"))
-                .drop(_BOUNDS))
+    if buckets == 1:
+        bucketed = df.withColumn(_BUCKET, F.when(key.isNull(), 1).otherwise(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = df.agg(F.percentile_approx(key, fractions, accuracy).alias(_BOUNDS))
+        # Number of bounds at or above the value: 0 for the largest values, growing as they fall.
+        above = F.coalesce(F.size(F.filter(F.col(_BOUNDS), lambda b: b >= key)), F.lit(0))
+        bucket = F.when(key.isNull(), F.lit(buckets)).otherwise(above)
+        bucketed = (df.crossJoin(F.broadcast(bounds))
+                    .withColumn(_BUCKET, bucket.cast("int"))
+                    .drop(_BOUNDS))
 
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy(_BUCKET)

@@ -14,7 +14,10 @@ from salescope.functions.numeric import half_up_percent, mean
 from salescope.functions.ranking import rank_descending
 from salescope.schemas import MONEY_SUM
 
-_ZERO_MONEY = F.lit(0).cast(MONEY_SUM)
+
+
+def _zero_money():
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def _as_of(as_of):
@@ -187,9 +190,9 @@ def _two_year_activity(tx: DataFrame, year: int) -> DataFrame:
                 F.count("order_date").alias("_dated"),
                 F.count(F.when(prior, 1)).alias("_prior_rows"),
                 F.count(F.when(current, 1)).alias("_current_rows"),
-                F.coalesce(F.sum(F.when(prior, F.col("sales_amount"))), _ZERO_MONEY)
+                F.coalesce(F.sum(F.when(prior, F.col("sales_amount"))), _zero_money())
                 .cast(MONEY_SUM).alias("revenue_prior"),
-                F.coalesce(F.sum(F.when(current, F.col("sales_amount"))), _ZERO_MONEY)
+                F.coalesce(F.sum(F.when(current, F.col("sales_amount"))), _zero_money())
                 .cast(MONEY_SUM).alias("revenue_current"),
                 F.sum("sales_amount").cast(MONEY_SUM).alias("lifetime_revenue")))
 
@@ -238,7 +241,7 @@ def top_declining_customers(tx: DataFrame, customers: DataFrame, year: int,
     per_customer = (tx.where(in_years(F.col("order_date"), year - 1, year))
                     .groupBy("customer_code").agg(
                         F.sum(F.when(prior, F.col("sales_amount"))).alias("revenue_prior"),
-                        F.coalesce(F.sum(F.when(current, F.col("sales_amount"))), _ZERO_MONEY)
+                        F.coalesce(F.sum(F.when(current, F.col("sales_amount"))), _zero_money())
                         .cast(MONEY_SUM).alias("revenue_current"))
                     .where(F.col("revenue_prior") > 0))
     change = F.col("revenue_current") - F.col("revenue_prior")

@@ -131,11 +131,14 @@ def measure_customer_ltv(star: DataFrame, by=("customer_code",), where=None) ->
                       ratio_or_zero(F.col("_inr"), tenure).alias("customer_ltv"))
 
 
-def measure_market_share(star: DataFrame, by=("year", "market_code"), where=None) -> DataFrame:
-    """Rupee revenue of the group over that of the same group with every market grouping
-    removed, as a fraction; 0 when the denominator is 0 or NULL. Unknown markets count."""
+def measure_market_share(star: DataFrame, by=("year", "market_code"), where=None,
+                         market_where=None) -> DataFrame:
+    """Rupee revenue of the group over that of the same group with every market grouping and
+    market filter removed, as a fraction; 0 when the denominator is 0 or NULL. Unknown
+    markets count. `market_where` filters markets for the numerator only."""
     rows = _rows(star, where)
-    numerator = measure_revenue_inr(rows, by).withColumnRenamed("revenue_inr", "_part")
+    numerator = measure_revenue_inr(_rows(rows, market_where), by) \
+        .withColumnRenamed("revenue_inr", "_part")
     outer = [c for c in by if c not in MARKET_ATTRIBUTES]
     denominator = measure_revenue_inr(rows, outer).withColumnRenamed("revenue_inr", "_whole")
     joined = (null_safe_join(numerator, denominator, outer) if outer

@@ -50,11 +50,12 @@ def batch_keys(batch: DataFrame) -> DataFrame:
 
 
 def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, table: str,
-                     staging: str) -> list:
+                     staging: str, months: list = None) -> list:
     """Upsert one row per business key into the month-partitioned clean table at `table`;
-    return the months rewritten."""
+    return the months rewritten. `months` may be passed when already known."""
     keys = keys.withColumn(PARTITION, F.trunc("order_date", "month"))
-    months = [r[0] for r in keys.select(PARTITION).distinct().collect()]
+    if months is None:
+        months = [r[0] for r in keys.select(PARTITION).distinct().collect()]
     if not months:
         return months
     candidates = keys.select(*BUSINESS_KEY, "currency", PARTITION)
@@ -72,21 +73,28 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
 
 
 def load_periods(raw: DataFrame, after, grain: str) -> list:
-    """Start of each load period (day, week or month) holding rows loaded after `after`."""
+    """Start of each load period (day, week, month, quarter or year) holding rows loaded
+    after `after`."""
     pending = raw if after is None else raw.where(F.col("loaded_at") > F.lit(after))
     starts = pending.select(F.date_trunc(grain, "loaded_at").alias("p")).distinct()
     # One value per load period: bounded by the calendar, not by the data volume.
     return sorted(r[0] for r in starts.collect())
 
 
+def _add_months(start: dt.datetime, months: int) -> dt.datetime:
+    index = start.year * 12 + start.month - 1 + months
+    return start.replace(year=index // 12, month=index % 12 + 1, day=1)
+
+
 def _period_end(start: dt.datetime, grain: str) -> dt.datetime:
     if grain == "day":
         return start + dt.timedelta(days=1)
     if grain == "week":
         return start + dt.timedelta(days=7)
-    if grain == "month":
-        return (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    raise ValueError(f"unsupported batch grain: {grain}")
+    months = {"month": 1, "quarter": 3, "year": 12}.get(grain)
+    if months is None:
+        raise ValueError(f"unsupported batch grain: {grain}")
+    return _add_months(start, months)
 
 
 def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame, state: str,
@@ -107,14 +115,17 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         if after is not None:
             batch = batch.where(F.col("loaded_at") > F.lit(after))
         batch_id = start.strftime("%Y%m%d")
-        (batch.withColumn("rule", prepare.first_failed_rule())
-         .where(F.col("rule").isNotNull())
+        ruled = batch.withColumn("rule", prepare.first_failed_rule())
+        # One small job: the months the batch touches and its last load time.
+        month = F.when(F.col("rule").isNull(), F.trunc("order_date", "month"))
+        facts = ruled.agg(F.collect_set(month).alias("months"), F.count(F.lit(1)).alias("rows"),
+                          F.max("loaded_at").alias("last")).first()
+        (ruled.where(F.col("rule").isNotNull())
          .select(*SALES_COLUMNS, "source_file", "loaded_at", "rule")
          .write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}"))
-        merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging/{batch_id}")
-        stats = batch.agg(F.count(F.lit(1)).alias("rows"),
-                          F.max("loaded_at").alias("last_loaded_at"))
-        (stats.select(F.lit(batch_id).alias("batch_id"), "rows", "last_loaded_at")
+        merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging/{batch_id}",
+                         months=list(facts["months"]))
+        (spark.createDataFrame([(batch_id, facts["rows"], facts["last"])], PROGRESS)
          .write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}"))
         done += 1
     if not _path_exists(spark, table):
@@ -128,8 +139,8 @@ def _clean_schema() -> T.StructType:
 
 
 def clean_sales_incremental(spark: SparkSession, data_dir: str, state: str = None,
-                            grain: str = "month") -> DataFrame:
-    """Merge the raw loads of `data_dir` month by month into a clean table; return it."""
+                            grain: str = "quarter") -> DataFrame:
+    """Merge the raw loads of `data_dir` one load quarter at a time into a clean table."""
     t = SalesTables(spark, data_dir)
     return run_incremental_clean(spark, t.txn_raw, t.rates,
                                  state or run_folder(spark, "clean_sales_incremental"), grain)
