@@ -26,14 +26,22 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str = None,
-                    rank: str = None, running_sum: str = None, buckets: int = None,
-                    accuracy: int = 10_000) -> DataFrame:
+                    rank: str = None, running_sum: str = None, total_rows: str = None,
+                    total_sum: str = None, buckets: int = None, accuracy: int = 10_000,
+                    materialize: bool = True) -> DataFrame:
     """Order rows by `value` descending (NULL last), then `tiebreak` ascending, and add:
 
     * ``row_number``: 1..N in that order;
     * ``rank``: 1 + the number of rows with a strictly greater value (ties share, gaps follow);
-    * ``running_sum``: sum of `value` over rows 1..row_number (NULL values add nothing).
+    * ``running_sum``: sum of `value` over rows 1..row_number (NULL values add nothing);
+    * ``total_rows`` and ``total_sum``: N and the sum of `value` over all rows.
+
+    The input is read three times (quantiles, bucket sizes, ranking). With `materialize` it is
+    checkpointed first, so an expensive input such as a per-customer aggregate of the fact is
+    computed once; the checkpoint lives in the session's shared checkpoint folder.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     buckets = max(1, buckets or default_buckets(df))
     key = F.col(value).cast("double")
     if buckets == 1:
@@ -58,6 +66,11 @@ def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str
 
     ordered = Window.partitionBy(_BUCKET).orderBy(F.col(value).desc_nulls_last(),
                                                   F.col(tiebreak).asc_nulls_first())
+    if total_rows or total_sum:
+        totals = offsets_totals(bucketed, value)
+        out = out.crossJoin(F.broadcast(totals.select(
+            *([F.col("_n_all").alias(total_rows)] if total_rows else []),
+            *([F.col("_s_all").alias(total_sum)] if total_sum else []))))
     if row_number:
         out = out.withColumn(row_number, (F.row_number().over(ordered)
                                           + F.col(_ROWS_BEFORE)).cast("int"))
@@ -69,3 +82,8 @@ def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str
         out = out.withColumn(running_sum, F.coalesce(F.sum(value).over(upto), F.lit(0))
                              + F.col(_SUM_BEFORE))
     return out.drop(_BUCKET, _ROWS_BEFORE, _SUM_BEFORE)
+
+
+def offsets_totals(bucketed: DataFrame, value: str) -> DataFrame:
+    """One row: the number of rows and the sum of `value`."""
+    return bucketed.agg(F.count(F.lit(1)).alias("_n_all"), F.sum(value).alias("_s_all"))

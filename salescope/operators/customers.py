@@ -110,10 +110,8 @@ def customer_pareto(tx: DataFrame, customers: DataFrame, year: int,
     per_customer = (tx.where(in_year(F.col("order_date"), year))
                     .groupBy("customer_code").agg(F.sum("sales_amount").alias("revenue")))
     matched = per_customer.join(_names(customers), "customer_code")
-    totals = matched.agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue").alias("_total"))
-    ranked = rank_descending(matched, "revenue", "customer_code", row_number="rank_no",
-                             running_sum="_cumulative")
-    out = ranked.crossJoin(F.broadcast(totals))
+    out = rank_descending(matched, "revenue", "customer_code", row_number="rank_no",
+                          running_sum="_cumulative", total_rows="_n", total_sum="_total")
     if rank_cutoffs is None:
         top, middle = F.ceil(F.col("_n") / 5), F.ceil(F.col("_n") / 2)
     else:

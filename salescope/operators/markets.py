@@ -22,7 +22,8 @@ def market_performance(tx: DataFrame, markets: DataFrame) -> DataFrame:
     labelled = join_dimension(per_market, markets.select("market_code", "market_name", "zone"),
                               "market_code")
     ranked = rank_descending(labelled, "total_revenue", "market_code", rank="revenue_rank")
-    ranked = rank_descending(ranked, "total_quantity", "market_code", rank="quantity_rank")
+    ranked = rank_descending(ranked, "total_quantity", "market_code", rank="quantity_rank",
+                             materialize=False)
     return ranked.select(
         "market_code", "market_name", "zone", "unique_customers", "transaction_count",
         "total_quantity", "total_revenue", "avg_transaction_value",

@@ -6,7 +6,7 @@ compare a year with the one before need "year" in `by`; they shift only the year
 every other grouping and filter, so a group with sales only in the prior year still appears.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.bands import QTY_BANDS, QTY_DEFAULT, TIER_DEFAULT, TIERS, band_above
@@ -49,67 +49,64 @@ def measure_active_customers(star: DataFrame, by=YEAR_ZONE, where=None) -> DataF
         F.count_distinct(_positive_customer()).alias("active_customers"))
 
 
-def _year_groups(star: DataFrame, years: DataFrame, by) -> DataFrame:
-    """Groups to report: every group with rows in `year` or `year - 1`, for calendar years."""
-    present = star.select(*by).distinct()
-    following = present.withColumn("year", (F.col("year") + 1).cast("int"))
-    return (present.unionByName(following).distinct()
-            .join(F.broadcast(years.select("year")), "year"))
-
-
-def _active_by_year(star: DataFrame, by, shift: int) -> DataFrame:
-    active = measure_active_customers(star, by)
-    return active.withColumn("year", (F.col("year") + shift).cast("int"))
+def _year_over_year(star: DataFrame, years: DataFrame, by, where) -> DataFrame:
+    """Per reported group: customers_previous_year, customers_current_year and retained.
+
+    The star is read once: it is reduced to one row per (group, customer) with a flag for a
+    positive sale, a window over each customer's few years marks presence in the year before,
+    and every row then counts towards its own year and, as prior-year activity, the next one.
+    A group is reported when it has rows in the year or the year before, for calendar years.
+    """
+    others = [c for c in by if c != "year"]
+    activity = _rows(star, where).groupBy(*by, "customer_code").agg(
+        F.max(F.col("sales_amount") > 0).cast("int").alias("_positive"))
+    history = Window.partitionBy(*others, "customer_code").orderBy("year")
+    activity = activity.withColumn(
+        "_kept", F.coalesce(F.lag("year").over(history) == F.col("year") - 1,
+                            F.lit(False)).cast("int"))
+    this_year = F.struct(F.col("year").alias("year"), F.col("_positive").alias("cur"),
+                         F.lit(0).alias("prev"), F.col("_kept").alias("ret"))
+    next_year = F.struct((F.col("year") + 1).cast("int").alias("year"), F.lit(0).alias("cur"),
+                         F.col("_positive").alias("prev"), F.lit(0).alias("ret"))
+    contributions = activity.select(*others, F.explode(F.array(this_year, next_year)).alias("c"))
+    return (contributions.groupBy(F.col("c.year").alias("year"), *others)
+            .agg(F.sum("c.prev").cast("bigint").alias("customers_previous_year"),
+                 F.sum("c.cur").cast("bigint").alias("customers_current_year"),
+                 F.sum("c.ret").cast("bigint").alias("retained"))
+            .join(F.broadcast(years.select("year")), "year")
+            .select(*by, "customers_previous_year", "customers_current_year", "retained"))
 
 
 def measure_customers_previous_year(star: DataFrame, years: DataFrame, by=YEAR_ZONE,
                                     where=None) -> DataFrame:
     """Active customers of the same group one year earlier; 0 when none. `years` lists the
     calendar years to report."""
-    rows = _rows(star, where)
-    groups = _year_groups(rows, years, by)
-    prior = _active_by_year(rows, by, 1)
-    return (null_safe_join(groups, prior, list(by))
-            .select(*by, F.coalesce("active_customers", F.lit(0)).cast("bigint")
-                    .alias("customers_previous_year")))
+    return _year_over_year(star, years, by, where).select(*by, "customers_previous_year")
 
 
 def measure_customers_current_year(star: DataFrame, years: DataFrame, by=YEAR_ZONE,
                                    where=None) -> DataFrame:
     """Active customers of the group's own year, over the previous-year measure's groups."""
-    rows = _rows(star, where)
-    groups = _year_groups(rows, years, by)
-    current = _active_by_year(rows, by, 0)
-    return (null_safe_join(groups, current, list(by))
-            .select(*by, F.coalesce("active_customers", F.lit(0)).cast("bigint")
-                    .alias("customers_current_year")))
+    return _year_over_year(star, years, by, where).select(*by, "customers_current_year")
+
+
+def _churned():
+    return (F.col("customers_previous_year") - F.col("retained")).cast("bigint")
 
 
 def measure_churned_customers(star: DataFrame, years: DataFrame, by=YEAR_ZONE,
                               where=None) -> DataFrame:
     """Previous-year customers minus those retained, where retained means any row, whatever
     the amount, in both the year and the year before within the group."""
-    rows = _rows(star, where)
-    previous = measure_customers_previous_year(rows, years, by)
-    presence = rows.select(*by, "customer_code").distinct()
-    shifted = presence.withColumn("year", (F.col("year") + 1).cast("int"))
-    retained = (null_safe_join(presence, shifted, list(by) + ["customer_code"], "left_semi")
-                .groupBy(*by).agg(F.count(F.lit(1)).alias("retained")))
-    return (null_safe_join(previous, retained, list(by))
-            .select(*by, (F.col("customers_previous_year")
-                          - F.coalesce("retained", F.lit(0))).cast("bigint")
-                    .alias("churned_customers")))
+    return _year_over_year(star, years, by, where).select(
+        *by, _churned().alias("churned_customers"))
 
 
 def measure_churn_rate(star: DataFrame, years: DataFrame, by=YEAR_ZONE,
                        where=None) -> DataFrame:
     """Churned customers / previous-year customers as a fraction; 0 when there were none."""
-    rows = _rows(star, where)
-    previous = measure_customers_previous_year(rows, years, by)
-    churned = measure_churned_customers(rows, years, by)
-    return (null_safe_join(previous, churned, list(by))
-            .select(*by, ratio_or_zero(F.col("churned_customers"),
-                                       F.col("customers_previous_year")).alias("churn_rate")))
+    return _year_over_year(star, years, by, where).select(
+        *by, ratio_or_zero(_churned(), F.col("customers_previous_year")).alias("churn_rate"))
 
 
 def measure_customer_tier(star: DataFrame, by=("customer_code",), where=None,
@@ -137,9 +134,14 @@ def measure_market_share(star: DataFrame, by=("year", "market_code"), where=None
     market filter removed, as a fraction; 0 when the denominator is 0 or NULL. Unknown
     markets count. `market_where` filters markets for the numerator only."""
     rows = _rows(star, where)
+    outer = [c for c in by if c not in MARKET_ATTRIBUTES]
+    if market_where is None:
+        # One aggregate per group; the market-free total is a window over that small table.
+        parts = measure_revenue_inr(rows, by).withColumnRenamed("revenue_inr", "_part")
+        whole = F.sum("_part").over(Window.partitionBy(*outer))
+        return parts.select(*by, ratio_or_zero(F.col("_part"), whole).alias("market_share"))
     numerator = measure_revenue_inr(_rows(rows, market_where), by) \
         .withColumnRenamed("revenue_inr", "_part")
-    outer = [c for c in by if c not in MARKET_ATTRIBUTES]
     denominator = measure_revenue_inr(rows, outer).withColumnRenamed("revenue_inr", "_whole")
     joined = (null_safe_join(numerator, denominator, outer) if outer
               else numerator.crossJoin(F.broadcast(denominator)))
