@@ -1,34 +1,63 @@
 """Global ranks and running sums without a single-partition window.
 
 A plain ``Window.orderBy`` with no partition moves every row to one task. Per-customer and
-per-product tables grow with the data, so they are ranked in buckets instead:
+per-product tables grow with the data, so they are ranked in range partitions instead:
 
-1. Approximate quantiles of the ranked value split the rows into contiguous buckets. The bucket
-   is a monotone function of the value, so tied values always share a bucket.
-2. Row counts and value sums per bucket (a table of at most ``buckets + 1`` rows) are turned
-   into exclusive prefix sums, which are broadcast back.
-3. A window partitioned by bucket ranks rows locally; adding the bucket's offset gives the
-   global row number, rank or running sum.
+1. Rows are range-partitioned on the whole order (value descending, tiebreak ascending). Spark
+   samples that composite key to place the boundaries, so even one value shared by a third of
+   all rows is split across partitions by its tiebreak.
+2. Each partition is sorted; the partition id and the position within it are recorded and the
+   result is checkpointed, which fixes the assignment for every later read.
+3. A summary of one row per partition (rows, value sum, first and last value, where the last
+   value's run starts) gives each partition its offsets, and for a run of tied values that
+   began in an earlier partition, the global position where it began.
+4. Windows partitioned by partition id finish the local ranks and running sums.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BOUNDS = "_rank_bounds"
-_BUCKET = "_rank_bucket"
-_ROWS_BEFORE = "_rank_rows_before"
-_SUM_BEFORE = "_rank_sum_before"
+_PART = "_rank_part"
+_LOCAL = "_rank_local"
+_LOCAL_RANK = "_rank_local_rank"
+_LOCAL_SUM = "_rank_local_sum"
 
 
-def default_buckets(df: DataFrame) -> int:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, 4 * partitions)
+def default_partitions(df: DataFrame) -> int:
+    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _partition_summary(local: DataFrame, value: str) -> DataFrame:
+    """Per range partition: size, sum, offsets, and the global start of its first value's run."""
+    per_part = local.groupBy(_PART).agg(
+        F.count(F.lit(1)).alias("_rank_n"),
+        F.sum(value).alias("_rank_s"),
+        F.min_by(value, _LOCAL).alias("_rank_first"),
+        F.max_by(value, _LOCAL).alias("_rank_last"),
+        F.max_by(_LOCAL_RANK, _LOCAL).alias("_rank_last_run"))
+    # At most one row per partition: a global window here is small by construction.
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = (per_part
+                .withColumn("_rank_rows_before",
+                            F.coalesce(F.sum("_rank_n").over(before), F.lit(0)))
+                .withColumn("_rank_sum_before",
+                            F.coalesce(F.sum("_rank_s").over(before), F.lit(0))))
+    earlier = per_part.select(
+        F.col(_PART).alias("_rank_q"), F.col("_rank_last").alias("_rank_q_last"),
+        (F.col("_rank_rows_before") + F.col("_rank_last_run")).alias("_rank_q_start"))
+    carried = (per_part.join(earlier, (F.col("_rank_q") < F.col(_PART))
+                             & F.col("_rank_q_last").eqNullSafe(F.col("_rank_first")), "left")
+               .groupBy(_PART).agg(F.min("_rank_q_start").alias("_rank_carried")))
+    return (per_part.join(carried, _PART)
+            .withColumn("_rank_run_start",
+                        F.coalesce(F.col("_rank_carried"), F.col("_rank_rows_before") + 1))
+            .select(_PART, "_rank_n", "_rank_s", "_rank_first", "_rank_rows_before",
+                    "_rank_sum_before", "_rank_run_start"))
 
 
 def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str = None,
                     rank: str = None, running_sum: str = None, total_rows: str = None,
-                    total_sum: str = None, buckets: int = None, accuracy: int = 10_000,
-                    materialize: bool = True) -> DataFrame:
+                    total_sum: str = None, partitions: int = None) -> DataFrame:
     """Order rows by `value` descending (NULL last), then `tiebreak` ascending, and add:
 
     * ``row_number``: 1..N in that order;
@@ -36,54 +65,42 @@ def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str
     * ``running_sum``: sum of `value` over rows 1..row_number (NULL values add nothing);
     * ``total_rows`` and ``total_sum``: N and the sum of `value` over all rows.
 
-    The input is read three times (quantiles, bucket sizes, ranking). With `materialize` it is
-    checkpointed first, so an expensive input such as a per-customer aggregate of the fact is
-    computed once; the checkpoint lives in the session's shared checkpoint folder.
+    The input is computed once: the range-partitioned rows are checkpointed to the session's
+    shared checkpoint folder before the summary and the ranking read them.
     """
-    if materialize:
-        df = df.checkpoint(eager=True)
-    buckets = max(1, buckets or default_buckets(df))
-    key = F.col(value).cast("double")
-    if buckets == 1:
-        bucketed = df.withColumn(_BUCKET, F.when(key.isNull(), 1).otherwise(0))
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(key, fractions, accuracy).alias(_BOUNDS))
-        # Number of bounds at or above the value: 0 for the largest values, growing as they fall.
-        above = F.coalesce(F.size(F.filter(F.col(_BOUNDS), lambda b: b >= key)), F.lit(0))
-        bucket = F.when(key.isNull(), F.lit(buckets)).otherwise(above)
-        bucketed = (df.crossJoin(F.broadcast(bounds))
-                    .withColumn(_BUCKET, bucket.cast("int"))
-                    .drop(_BOUNDS))
-
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy(_BUCKET)
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-               .select(_BUCKET,
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_ROWS_BEFORE),
-                       F.coalesce(F.sum("_s").over(before), F.lit(0)).alias(_SUM_BEFORE)))
-    out = bucketed.join(F.broadcast(offsets), _BUCKET)
-
-    ordered = Window.partitionBy(_BUCKET).orderBy(F.col(value).desc_nulls_last(),
-                                                  F.col(tiebreak).asc_nulls_first())
-    if total_rows or total_sum:
-        totals = offsets_totals(bucketed, value)
-        out = out.crossJoin(F.broadcast(totals.select(
-            *([F.col("_n_all").alias(total_rows)] if total_rows else []),
-            *([F.col("_s_all").alias(total_sum)] if total_sum else []))))
+    partitions = partitions or default_partitions(df)
+    order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc_nulls_first()]
+    ranged = (df.repartitionByRange(partitions, *order)
+              .sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id())
+              .withColumn(_LOCAL, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    # The id holds the partition in its upper bits and the position in the lower 33.
+    position = F.col(_LOCAL) - F.shiftleft(F.col(_PART).cast("long"), 33) + 1
+    ranged = ranged.withColumn(_LOCAL, position)
+    in_part = Window.partitionBy(_PART)
+    upto = in_part.orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (ranged
+             .withColumn(_LOCAL_RANK,
+                         F.rank().over(in_part.orderBy(F.col(value).desc_nulls_last())))
+             .withColumn(_LOCAL_SUM, F.coalesce(F.sum(value).over(upto), F.lit(0))))
+    summary = _partition_summary(local, value)
+    out = local.join(F.broadcast(summary), _PART)
     if row_number:
-        out = out.withColumn(row_number, (F.row_number().over(ordered)
-                                          + F.col(_ROWS_BEFORE)).cast("int"))
+        out = out.withColumn(row_number,
+                             (F.col("_rank_rows_before") + F.col(_LOCAL)).cast("int"))
     if rank:
-        by_value = Window.partitionBy(_BUCKET).orderBy(F.col(value).desc_nulls_last())
-        out = out.withColumn(rank, (F.rank().over(by_value) + F.col(_ROWS_BEFORE)).cast("int"))
+        continues = F.col(value).eqNullSafe(F.col("_rank_first"))
+        within = F.col("_rank_rows_before") + F.col(_LOCAL_RANK)
+        out = out.withColumn(rank, F.when(continues, F.col("_rank_run_start"))
+                             .otherwise(within).cast("int"))
     if running_sum:
-        upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(running_sum, F.coalesce(F.sum(value).over(upto), F.lit(0))
-                             + F.col(_SUM_BEFORE))
-    return out.drop(_BUCKET, _ROWS_BEFORE, _SUM_BEFORE)
-
-
-def offsets_totals(bucketed: DataFrame, value: str) -> DataFrame:
-    """One row: the number of rows and the sum of `value`."""
-    return bucketed.agg(F.count(F.lit(1)).alias("_n_all"), F.sum(value).alias("_s_all"))
+        out = out.withColumn(running_sum, F.col("_rank_sum_before") + F.col(_LOCAL_SUM))
+    if total_rows or total_sum:
+        totals = summary.agg(F.sum("_rank_n").alias("_rank_n_all"),
+                             F.sum("_rank_s").alias("_rank_s_all"))
+        out = out.crossJoin(F.broadcast(totals.select(
+            *([F.col("_rank_n_all").alias(total_rows)] if total_rows else []),
+            *([F.col("_rank_s_all").alias(total_sum)] if total_sum else []))))
+    return out.drop(_PART, _LOCAL, _LOCAL_RANK, _LOCAL_SUM, "_rank_n", "_rank_s", "_rank_first",
+                    "_rank_rows_before", "_rank_sum_before", "_rank_run_start")

@@ -30,15 +30,21 @@ def product_performance(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 def orphan_product_audit(tx: DataFrame, products: DataFrame) -> DataFrame:
     """One labelled row over sales whose product code is blank, unknown, or of a product with
-    no type. Written as an anti join so it never becomes a nested-loop NOT IN."""
+    no type. Sales are first reduced to one row per product code, so the anti join against the
+    master sees each code once however skewed the sales are, and never becomes a nested-loop
+    NOT IN."""
+    per_code = tx.groupBy("product_code").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("sales_qty").alias("_qty"),
+        F.sum("sales_amount").alias("_revenue"), F.min("order_date").alias("_first"),
+        F.max("order_date").alias("_last"))
     usable = products.where(F.col("product_type").isNotNull() & (F.col("product_code") != "")) \
         .select("product_code")
-    affected = tx.join(small_side(usable), "product_code", "left_anti")
+    affected = per_code.join(small_side(usable), "product_code", "left_anti")
     return affected.agg(
         F.lit("Blank Products").alias("issue"),
-        F.count_distinct("product_code").alias("affected_products"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("sales_qty").alias("total_quantity"),
-        F.sum("sales_amount").cast(MONEY_SUM).alias("total_revenue"),
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"))
+        F.count("product_code").alias("affected_products"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("transaction_count"),
+        F.sum("_qty").cast("bigint").alias("total_quantity"),
+        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"))

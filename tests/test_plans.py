@@ -44,5 +44,8 @@ def test_date_filters_reach_the_scan(spark, data_dir, name):
 def test_customer_ranking_window_is_partitioned(spark, data_dir):
     df = reports.customer_pareto(spark, data_dir)
     text = df._jdf.queryExecution().executedPlan().toString()
-    windows = [line for line in text.splitlines() if "Window [" in line and "row_number" in line]
-    assert windows and all("_rank_bucket" in line for line in windows)
+    # Windows over customer rows (they read revenue) must be partitioned; the only unpartitioned
+    # window runs over the one-row-per-partition summary.
+    windows = [line for line in text.splitlines() if "Window [" in line and "revenue" in line]
+    assert windows and all("], [_rank_part" in line for line in windows)
+    assert not any("row_number" in line for line in text.splitlines() if "Window [" in line)

@@ -64,23 +64,42 @@ def test_repartitioned_input_gives_the_same_answer(tables):
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_bucketed_rank_equals_a_global_window(spark, buckets):
-    # Many ties and some NULLs, so bucket boundaries fall inside runs of equal values.
-    df = spark.range(0, 3000).select(
-        F.format_string("K%05d", "id").alias("code"),
-        F.when(F.col("id") % 17 == 0, None).otherwise((F.col("id") * 7919 % 97).cast("decimal(28,2)"))
-        .alias("v"))
+def _ranked_both_ways(df, partitions):
     ranked = rank_descending(df, "v", "code", row_number="rn", rank="rk", running_sum="cum",
-                             buckets=buckets)
+                             total_rows="n", total_sum="s", partitions=partitions)
     order = Window.orderBy(F.col("v").desc_nulls_last(), F.col("code"))
     plain = df.select("code", F.row_number().over(order).alias("rn"),
                       F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk"),
                       F.coalesce(F.sum("v").over(order.rowsBetween(Window.unboundedPreceding, 0)),
-                                 F.lit(0)).alias("cum"))
-    got = ranked.select("code", F.col("rn").cast("int"), F.col("rk").cast("int"), "cum")
-    want = plain.select("code", F.col("rn").cast("int"), F.col("rk").cast("int"), "cum")
+                                 F.lit(0)).alias("cum"),
+                      F.count(F.lit(1)).over(Window.partitionBy()).alias("n"),
+                      F.sum("v").over(Window.partitionBy()).alias("s"))
+    cols = ["code", F.col("rn").cast("int"), F.col("rk").cast("int"), "cum",
+            F.col("n").cast("long"), "s"]
+    return ranked.select(*cols), plain.select(*cols)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_distributed_rank_equals_a_global_window(spark, partitions):
+    # Many ties and some NULLs, so partition boundaries fall inside runs of equal values.
+    df = spark.range(0, 3000).select(
+        F.format_string("K%05d", "id").alias("code"),
+        F.when(F.col("id") % 17 == 0, None).otherwise((F.col("id") * 7919 % 97).cast("decimal(28,2)"))
+        .alias("v"))
+    got, want = _ranked_both_ways(df, partitions)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rank_splits_a_value_held_by_a_third_of_rows(spark):
+    df = spark.range(0, 6000).select(
+        F.format_string("K%05d", "id").alias("code"),
+        F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") % 1000)
+        .cast("decimal(28,2)").alias("v"))
+    got, want = _ranked_both_ways(df, 7)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    sizes = [r[0] for r in df.repartitionByRange(7, F.col("v").desc_nulls_last(), "code")
+             .groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert max(sizes) < 0.34 * 6000
 
 
 def test_approx_distinct_customers_meet_their_bounds(spark, data_root):
