@@ -8,7 +8,8 @@ EDGE_WHITESPACE = " \t\r\n"
 
 
 def normalized_currency(currency: Column) -> Column:
-    """Upper-cased currency with spaces, tabs, CR and LF stripped from both ends; empty becomes NULL."""
+    """Upper-cased currency with spaces, tabs, CR and LF stripped from both ends; an empty
+    result becomes NULL."""
     trimmed = F.upper(F.btrim(currency, F.lit(EDGE_WHITESPACE)))
     return F.when(trimmed != "", trimmed)
 

@@ -254,3 +254,31 @@ def top_declining_customers(tx: DataFrame, customers: DataFrame, year: int,
         "customer_name", F.col("revenue_prior").cast(MONEY_SUM).alias("revenue_prior"),
         "revenue_current", "revenue_change",
         half_up_percent(F.col("revenue_change"), F.col("revenue_prior")).alias("change_pct"))
+
+
+def customer_concentration(star: DataFrame, top: int = 5) -> DataFrame:
+    """Per year of the clean star: customers with rupee revenue, total rupee revenue, the share
+    of the largest customer and of the `top` largest (ties by code), and the Herfindahl index
+    (sum of squared percentage shares, 0 to 10,000). The top-n filter is a per-year window
+    limit, which Spark applies map-side before the shuffle."""
+    per_customer = (star.groupBy("year", "customer_code")
+                    .agg(F.sum("sales_amount_inr").alias("revenue"))
+                    .where(F.col("revenue").isNotNull()))
+    totals = per_customer.groupBy("year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue_inr"),
+        F.sum(F.pow(F.col("revenue").cast("double"), 2)).alias("_squares"))
+    order = Window.partitionBy("year").orderBy(F.col("revenue").desc(), F.col("customer_code"))
+    leaders = (per_customer.withColumn("_rn", F.row_number().over(order))
+               .where(F.col("_rn") <= top)
+               .groupBy("year")
+               .agg(F.sum(F.when(F.col("_rn") == 1, F.col("revenue"))).alias("_top1"),
+                    F.sum("revenue").alias("_top_n")))
+    whole = F.col("revenue_inr").cast("double")
+    return (totals.join(leaders, "year")
+            .select("year", "customers", "revenue_inr",
+                    half_up_percent(F.col("_top1"), F.col("revenue_inr")).alias("top1_share_pct"),
+                    half_up_percent(F.col("_top_n"), F.col("revenue_inr"))
+                    .alias(f"top{top}_share_pct"),
+                    F.when(whole != 0, F.col("_squares") / (whole * whole) * 10000.0).alias("hhi"))
+            .orderBy("year"))

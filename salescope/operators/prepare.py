@@ -218,7 +218,8 @@ def dimension_key_check(customers: DataFrame, products: DataFrame,
         return per_key.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blank_keys"),
+            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("blank_keys"),
             F.count(F.when(~blank & (F.col("n") > 1), 1)).cast("bigint").alias("duplicate_keys"),
             F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("blank_attributes"))
     return (check("customer_master", customers, "customer_code", "customer_name")

@@ -1,10 +1,10 @@
 """Product analyses: performance ranking and the audit of sales with no usable product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.joins import join_dimension, small_side
-from salescope.functions.numeric import mean
+from salescope.functions.numeric import half_up_percent, mean
 from salescope.functions.ranking import rank_descending
 from salescope.schemas import MONEY_SUM
 
@@ -48,3 +48,14 @@ def orphan_product_audit(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"))
+
+
+def product_type_mix(star: DataFrame) -> DataFrame:
+    """Per (year, zone, product type) of the clean star: rupee revenue, units, and the type's
+    share of the (year, zone) rupee revenue. Unknown markets and blank types are groups too."""
+    per_type = star.groupBy("year", "zone", "product_type").agg(
+        F.sum("sales_amount_inr").cast(MONEY_SUM).alias("revenue_inr"),
+        F.sum("sales_qty").alias("sales_qty"))
+    # One row per type within (year, zone): the window stays small.
+    in_group = F.sum("revenue_inr").over(Window.partitionBy("year", "zone"))
+    return per_type.withColumn("share_pct", half_up_percent(F.col("revenue_inr"), in_group))

@@ -88,8 +88,10 @@ def reference_integrity_report(tx: DataFrame, customers: DataFrame, products: Da
         unknown = ~blank & F.col("_known").isNull()
         return looked_up.agg(
             F.lit(name).alias("dimension"),
-            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("blank_rows"),
-            F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_rows"),
+            F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("blank_rows"),
+            F.coalesce(F.sum(F.when(unknown, F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("unknown_rows"),
             F.count(F.when(unknown, 1)).cast("bigint").alias("unknown_codes"),
             F.sum(F.when(unknown, F.col("revenue"))).cast(MONEY_SUM).alias("unknown_revenue"))
     return (audit("customer", "customer_code", customers)

@@ -197,6 +197,15 @@ def product_performance(spark, data_dir):
     return products.product_performance(t.txn_raw, t.products)
 
 
+def customer_concentration(spark, data_dir):
+    return customers.customer_concentration(lean_star(_tables(spark, data_dir)))
+
+
+def product_type_mix(spark, data_dir):
+    return products.product_type_mix(
+        lean_star(_tables(spark, data_dir), products_dim=True, markets_dim=True))
+
+
 # Measures over the clean star, per (year, zone) unless stated.
 
 def measure_revenue(spark, data_dir):

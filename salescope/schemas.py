@@ -52,7 +52,8 @@ TABLES = {
 }
 
 # A sales line is identified by these six columns; no column of the raw fact is a row id.
-BUSINESS_KEY = ("order_date", "customer_code", "product_code", "market_code", "sales_qty", "sales_amount")
+BUSINESS_KEY = ("order_date", "customer_code", "product_code", "market_code", "sales_qty",
+                "sales_amount")
 
 # Columns of the fact after the load metadata (source_file, loaded_at) is dropped.
 SALES_COLUMNS = ("customer_code", "product_code", "market_code", "order_date",

@@ -29,7 +29,8 @@ class IngestQueries:
         self.quarantine.awaitTermination()
 
 
-def parsed_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = None) -> DataFrame:
+def parsed_line_stream(spark: SparkSession, source: str,
+                       max_files_per_trigger: int = None) -> DataFrame:
     reader = spark.readStream.schema(IMPORT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

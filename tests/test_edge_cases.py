@@ -128,7 +128,8 @@ def test_cohort_gap_is_null_not_zero(spark):
     tx = txn(spark, [("C1", "P1", "M1", D(2017, 1, 1), 1, 10, "INR"),
                      ("C1", "P1", "M1", D(2019, 1, 1), 1, 10, "INR")])
     row = cu.cohort_retention(tx).first()
-    assert (row["cohort_size"], row["active_1"], row["active_2"], row["active_3"]) == (1, None, 1, None)
+    counts = (row["cohort_size"], row["active_1"], row["active_2"], row["active_3"])
+    assert counts == (1, None, 1, None)
     assert row["retention_2_pct"] == 100.0 and row["retention_1_pct"] is None
 
 
