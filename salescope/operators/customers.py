@@ -146,8 +146,9 @@ def yearly_churn(tx: DataFrame) -> DataFrame:
                     F.count(F.when(~F.array_contains("years", F.col("year") + 1), 1))
                     .alias("lost")))
     span = per_year.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    pairs = span.select(F.explode(F.sequence("lo", F.col("hi") - 1)).alias("year")) \
-        .where(F.col("year").isNotNull())
+    # Only spans of two or more years have pairs (a descending sequence would invent some).
+    pairs = (span.where(F.col("hi") > F.col("lo"))
+             .select(F.explode(F.sequence("lo", F.col("hi") - 1)).alias("year")))
     this = per_year.select("year", "customers", "lost")
     following = per_year.select((F.col("year") - 1).alias("year"),
                                 F.col("customers").alias("customers_next"))

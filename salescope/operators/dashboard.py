@@ -25,10 +25,18 @@ def kpis_by_year(star: DataFrame, years=None) -> DataFrame:
     """The headline figures per selected year plus one total row (year NULL, is_total true)
     whose distinct customers are counted over all selected years at once."""
     rows = star if years is None else star.where(F.col("year").isin(list(years)))
-    return (rows.rollup("year").agg(*_kpis(), F.grouping("year").alias("_g"))
-            .select(F.col("year").cast("int").alias("year"),
-                    (F.col("_g") == 1).alias("is_total"),
-                    "total_revenue_inr", "total_sales_qty", "active_customers")
+    rolled = (rows.rollup("year").agg(*_kpis(), F.grouping("year").alias("_g"))
+              .select(F.col("year").cast("int").alias("year"),
+                      (F.col("_g") == 1).alias("is_total"),
+                      "total_revenue_inr", "total_sales_qty", "active_customers"))
+    # A rollup over no rows has no total row; merge in the total of nothing (NULL sums, no
+    # customers), which the real total replaces whenever there are rows.
+    empty_total = rows.sparkSession.createDataFrame([(None, True, None, None, 0)], rolled.schema)
+    return (rolled.unionByName(empty_total)
+            .groupBy("year", "is_total")
+            .agg(F.max("total_revenue_inr").alias("total_revenue_inr"),
+                 F.max("total_sales_qty").alias("total_sales_qty"),
+                 F.max("active_customers").alias("active_customers"))
             .orderBy("is_total", "year"))
 
 

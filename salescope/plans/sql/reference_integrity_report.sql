@@ -7,10 +7,11 @@ WITH f AS (
          product_code IN (SELECT product_code FROM product_master) FROM txn_raw
   UNION ALL
   SELECT 'market', market_code, sales_amount,
-         market_code IN (SELECT market_code FROM market_master) FROM txn_raw)
-SELECT dimension,
-       count(*) FILTER (WHERE code IS NULL OR code = '') AS blank_rows,
-       count(*) FILTER (WHERE code <> '' AND NOT known) AS unknown_rows,
-       count(DISTINCT code) FILTER (WHERE code <> '' AND NOT known) AS unknown_codes,
-       cast(sum(sales_amount) FILTER (WHERE code <> '' AND NOT known) AS decimal(28,2)) AS unknown_revenue
-FROM f GROUP BY dimension
+         market_code IN (SELECT market_code FROM market_master) FROM txn_raw),
+dims AS (SELECT * FROM (VALUES ('customer'), ('product'), ('market')) AS d(dimension))
+SELECT d.dimension,
+       count(f.dimension) FILTER (WHERE f.code IS NULL OR f.code = '') AS blank_rows,
+       count(f.dimension) FILTER (WHERE f.code <> '' AND NOT f.known) AS unknown_rows,
+       count(DISTINCT f.code) FILTER (WHERE f.code <> '' AND NOT f.known) AS unknown_codes,
+       cast(sum(f.sales_amount) FILTER (WHERE f.code <> '' AND NOT f.known) AS decimal(28,2)) AS unknown_revenue
+FROM dims d LEFT JOIN f ON f.dimension = d.dimension GROUP BY d.dimension

@@ -7,6 +7,7 @@ on a cluster names shared storage. Each run writes below its own fresh sub-folde
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class StorageNotConfigured(RuntimeError):
@@ -30,9 +31,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Write df as Parquet (partitioned when asked) and return the table read back, which also
     cuts the lineage of whatever produced it."""
+    parts = [] if not partition_by else (
+        [partition_by] if isinstance(partition_by, str) else list(partition_by))
     writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str)
-                                      else partition_by))
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read with the known schema (partition columns last), so an empty result reads back too.
+    fields = [f for f in df.schema.fields if f.name not in parts]
+    fields += [df.schema[name] for name in parts]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path)

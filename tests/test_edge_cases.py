@@ -245,3 +245,9 @@ def test_half_up_percent_is_exact(spark):
     got = [r[0] for r in df.select(half_up_percent(F.col("a").cast("decimal(20,4)"),
                                                    F.col("b").cast("decimal(20,4)"))).collect()]
     assert got == [p[2] for p in pairs]
+
+
+def test_single_year_has_no_churn_pairs(spark):
+    tx = txn(spark, [("C1", "P1", "M1", D(2020, 1, 1), 1, 10, "INR"),
+                     ("C2", "P1", "M1", D(2020, 5, 1), 1, 10, "INR")])
+    assert cu.yearly_churn(tx).count() == 0
