@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.sources.export_csv import (ACCEPTED_COLUMNS, accepted_rows, parse_export_lines,
                                           rejected_lines)
+from salescope.sources.export_files import read_export_files
 from salescope.sources.storage import run_folder, write_table
 from salescope.sources.tables import read_table
 
@@ -31,3 +32,12 @@ def import_sales_csv(spark: SparkSession, data_dir: str, output: str = None) ->
     """Import the export lines of `data_dir` into a fresh run folder; return the sales rows."""
     lines = read_table(spark, data_dir, "import_lines")
     return import_export_lines(lines, output or run_folder(spark, "import_sales_csv")).sales
+
+
+def import_sales_csv_files(spark: SparkSession, path: str, output: str = None,
+                           source_name: str = "name") -> DataFrame:
+    """Import the CSV export files under `path` (a file, folder or glob) into a fresh run
+    folder, with the same parsing and quarantine as the line import; return the sales rows.
+    source_file is each file's name, or its full path with source_name="path"."""
+    lines = read_export_files(spark, path, source_name)
+    return import_export_lines(lines, output or run_folder(spark, "import_sales_csv_files")).sales
