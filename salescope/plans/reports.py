@@ -192,6 +192,11 @@ def underperforming_markets(spark, data_dir, year=REPORT_YEAR, min_qty=5000):
     return markets.underperforming_markets(t.txn_raw, t.markets, year, min_qty)
 
 
+def market_expansion_candidates(spark, data_dir):
+    return markets.market_expansion_candidates(
+        lean_star(_tables(spark, data_dir), markets_dim=True))
+
+
 def product_performance(spark, data_dir):
     t = _tables(spark, data_dir)
     return products.product_performance(t.txn_raw, t.products)

@@ -251,3 +251,34 @@ def test_single_year_has_no_churn_pairs(spark):
     tx = txn(spark, [("C1", "P1", "M1", D(2020, 1, 1), 1, 10, "INR"),
                      ("C2", "P1", "M1", D(2020, 5, 1), 1, 10, "INR")])
     assert cu.yearly_churn(tx).count() == 0
+
+
+def test_market_expansion_candidates(spark):
+    tx = txn(spark, [("C1", "P1", "M1", D(2019, 3, 1), 1, 100, "INR"),
+                     ("C1", "P1", "M2", D(2019, 3, 1), 1, 100, "INR"),
+                     ("C1", "P1", "M1", D(2020, 3, 1), 1, 900, "INR"),    # rich and growing
+                     ("C2", "P1", "M1", D(2020, 3, 1), 1, 900, "INR"),
+                     ("C1", "P1", "M2", D(2020, 3, 1), 1, 100, "INR"),    # flat
+                     ("C3", "P1", "M3", D(2020, 3, 1), 1, 5000, "INR"),   # new market
+                     ("C1", "P1", "M4", D(2020, 3, 1), 1, 10, "INR"),     # alone in its zone
+                     ("C1", "P1", "M5", D(2020, 3, 1), 1, 10, "INR"),     # NULL zone
+                     ("C1", "P1", "M9", D(2020, 3, 1), 1, 10, "INR")])    # unknown market
+    mkts = markets(spark, [("M1", "One", "North"), ("M2", "Two", "North"),
+                           ("M3", "Three", "North"), ("M4", "Four", "South"),
+                           ("M5", "Five", None)])
+    star = prepare.build_sales_star(prepare.clean_sales(tx, rates(spark)), markets=mkts)
+    rows = mk.market_expansion_candidates(star).collect()
+    assert "M9" not in {r["market_code"] for r in rows}
+    got = {(r["year"], r["market_code"]): r for r in rows}
+    m1 = got[(2020, "M1")]
+    assert (m1["active_customers"], m1["customers_previous_year"]) == (2, 1)
+    assert m1["customer_growth_pct"] == 100.0 and m1["revenue_per_customer"] == 900.0
+    assert m1["zone_median_revenue_per_customer"] == 900.0      # of 900, 100 and 5000
+    assert m1["zone_median_customer_growth_pct"] == 50.0        # of 100 and 0; M3 has none
+    assert not m1["is_candidate"]                               # not above the revenue median
+    assert got[(2020, "M3")]["customer_growth_pct"] is None
+    assert not got[(2020, "M3")]["is_candidate"]
+    assert got[(2019, "M1")]["customers_previous_year"] == 0
+    for code in ("M4", "M5"):                                   # a zone of one beats no median
+        assert not got[(2020, code)]["is_candidate"]
+    assert got[(2020, "M5")]["zone"] is None
