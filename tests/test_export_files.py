@@ -109,3 +109,10 @@ def test_same_file_name_in_two_folders(spark, tmp_path):
         ("a.csv", 1, "l1"), ("a.csv", 1, "m1"), ("a.csv", 2, "l2")]
     by_path = read_export_files(spark, str(tmp_path / "in" / "*"), source_name="path")
     assert by_path.select("source_file").distinct().count() == 2
+
+
+def test_numbers_survive_a_change_of_split_size(spark, tmp_path, small_splits):
+    write_files(tmp_path / "in", FILES)
+    df = read_export_files(spark, str(tmp_path / "in"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    assert sorted(tuple(r) for r in df.collect()) == expected_lines(FILES)
