@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from salescope.functions.cleaning import is_blank, normalized_currency, space_trimmed
 from salescope.functions.dates import month_name
 from salescope.functions.joins import has_at_most, join_dimension
-from salescope.schemas import BUSINESS_KEY, CLEAN_COLUMNS, MONEY, SALES_COLUMNS
+from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, MONEY,
+                               SALES_COLUMNS)
 
 # Validation rules in the order they are checked; a row is reported under the first it fails.
 RULE_NAMES = ("missing_customer", "missing_product", "missing_market", "missing_date",
@@ -56,7 +57,8 @@ def remove_duplicates(tx: DataFrame, key=BUSINESS_KEY) -> DataFrame:
                   .otherwise(2))
     choice = F.struct(preference.alias("p"), F.coalesce(norm, F.lit("")).alias("n"),
                       F.coalesce(F.col("currency"), F.lit("")).alias("c"))
-    picked = tx.groupBy(*key).agg(F.min(choice).alias("_pick"))
+    order = BUSINESS_KEY_SORT if set(key) == set(BUSINESS_KEY) else key
+    picked = tx.groupBy(*order).agg(F.min(choice).alias("_pick"))
     return picked.select(
         *[c for c in SALES_COLUMNS if c != "currency"],
         F.when(F.col("_pick.p") != 1, F.col("_pick.c")).alias("currency"))
@@ -124,14 +126,14 @@ def clean_sales(tx: DataFrame, rates: DataFrame) -> DataFrame:
     norm = normalized_currency(F.col("currency"))
     valid = (tx.select(*BUSINESS_KEY, norm.alias("currency"))
              .where(passes_all_rules(F.col("currency"))))
-    survivors = valid.groupBy(*BUSINESS_KEY).agg(F.min("currency").alias("currency"))
+    survivors = valid.groupBy(*BUSINESS_KEY_SORT).agg(F.min("currency").alias("currency"))
     return with_rupee_amount(survivors, rates).select(*CLEAN_COLUMNS)
 
 
 def classify_keys(tx: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per business key of the raw fact with its row count, surviving currency,
     rupee amount and `rule`, the first validation rule it fails (NULL when it is kept)."""
-    keyed = tx.groupBy(*BUSINESS_KEY).agg(
+    keyed = tx.groupBy(*BUSINESS_KEY_SORT).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min(normalized_currency(F.col("currency"))).alias("currency"))
     ruled = keyed.withColumn("rule", first_failed_rule(F.col("currency")))

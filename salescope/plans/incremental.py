@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from salescope.functions.cleaning import normalized_currency
 from salescope.operators import prepare
-from salescope.schemas import BUSINESS_KEY, CLEAN_COLUMNS, MONEY, SALES_COLUMNS, TXN_RAW
+from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, MONEY,
+                               SALES_COLUMNS, TXN_RAW)
 from salescope.sources.storage import run_folder
 from salescope.sources.tables import SalesTables
 
@@ -46,7 +47,7 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     """Valid rows of a raw batch reduced to one row per key with its smallest currency."""
     valid = (batch.select(*BUSINESS_KEY, normalized_currency(F.col("currency")).alias("currency"))
              .where(prepare.passes_all_rules(F.col("currency"))))
-    return valid.groupBy(*BUSINESS_KEY).agg(F.min("currency").alias("currency"))
+    return valid.groupBy(*BUSINESS_KEY_SORT).agg(F.min("currency").alias("currency"))
 
 
 def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, table: str,
@@ -63,7 +64,8 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
         stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(months))
                   .select(*BUSINESS_KEY, "currency", PARTITION))
         candidates = candidates.unionByName(stored)
-    merged = candidates.groupBy(*BUSINESS_KEY, PARTITION).agg(F.min("currency").alias("currency"))
+    merged = (candidates.groupBy(*BUSINESS_KEY_SORT, PARTITION)
+              .agg(F.min("currency").alias("currency")))
     converted = prepare.with_rupee_amount(merged, rates).select(*CLEAN_COLUMNS, PARTITION)
     # Stage first: a table cannot be overwritten while the same job reads it.
     converted.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)

@@ -55,6 +55,11 @@ TABLES = {
 BUSINESS_KEY = ("order_date", "customer_code", "product_code", "market_code", "sales_qty",
                 "sales_amount")
 
+# The same columns in the order a sort-based de-duplication compares them: the nearly unique
+# amount first, so the sort's numeric prefix settles most comparisons without reading the codes.
+BUSINESS_KEY_SORT = ("sales_amount", "order_date", "sales_qty", "customer_code", "product_code",
+                     "market_code")
+
 # Columns of the fact after the load metadata (source_file, loaded_at) is dropped.
 SALES_COLUMNS = ("customer_code", "product_code", "market_code", "order_date",
                  "sales_qty", "sales_amount", "currency")
