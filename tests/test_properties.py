@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salescope.functions.ranking import rank_descending
-from salescope.operators import approx, customers as cu, prepare, profile, trends
+from salescope.operators import approx, customers as cu, measures, prepare, profile, trends
 from salescope.plans import reports
 from salescope.sources.tables import SalesTables
 
@@ -136,3 +136,36 @@ def test_approx_quantiles_are_values_within_rank_bounds(spark, data_root):
             lo, hi = bisect.bisect_left(vals, v) + 1, bisect.bisect_right(vals, v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_pareto_accumulates_to_the_whole(tables):
+    rows = cu.customer_pareto(tables.txn_raw, tables.customers, 2019).collect()
+    last = max(rows, key=lambda r: r["rank_no"])
+    assert last["cumulative_share_pct"] == 100.0
+    assert [r["rank_no"] for r in sorted(rows, key=lambda r: r["rank_no"])] == \
+        list(range(1, len(rows) + 1))
+
+
+def test_churn_measure_agrees_with_yearly_churn_on_clean_sales(tables):
+    """Both churn definitions count the same customers once the fact is clean."""
+    clean = prepare.clean_sales(tables.txn_raw, tables.rates)
+    star = prepare.build_sales_star(clean)
+    years = prepare.calendar_years(clean)
+    measured = {r["year"]: r for r in measures.measure_churned_customers(
+        star, years, by=("year",)).collect()}
+    previous = {r["year"]: r["customers_previous_year"] for r in
+                measures.measure_customers_previous_year(star, years, by=("year",)).collect()}
+    pairs = cu.yearly_churn(clean).collect()
+    assert pairs
+    for r in pairs:
+        following = int(r["period"].split("-")[1])
+        assert measured[following]["churned_customers"] == r["churned"]
+        assert previous[following] == r["customers_year"]
+
+
+def test_market_shares_add_up_to_one(tables):
+    star = prepare.build_sales_star(prepare.clean_sales(tables.txn_raw, tables.rates),
+                                    markets=tables.markets)
+    totals = (measures.measure_market_share(star, by=("year", "market_code"))
+              .groupBy("year").agg(F.sum("market_share").alias("s")).collect())
+    assert totals and all(abs(r["s"] - 1.0) < 1e-9 for r in totals)
