@@ -32,8 +32,8 @@ def test_orphan_audit_is_not_a_nested_loop(spark, data_dir):
     assert "NestedLoopJoin" not in text and "Anti" in text
 
 
-@pytest.mark.parametrize("name", ["underperforming_markets", "market_share", "monthly_revenue_change",
-                                  "monthly_decline_status",
+@pytest.mark.parametrize("name", ["underperforming_markets", "market_share",
+                                  "monthly_revenue_change", "monthly_decline_status",
                                   "active_customers_30d", "top_declining_customers"])
 def test_date_filters_reach_the_scan(spark, data_dir, name):
     text = plan(getattr(reports, name)(spark, data_dir))

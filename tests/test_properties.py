@@ -84,8 +84,8 @@ def test_distributed_rank_equals_a_global_window(spark, partitions):
     # Many ties and some NULLs, so partition boundaries fall inside runs of equal values.
     df = spark.range(0, 3000).select(
         F.format_string("K%05d", "id").alias("code"),
-        F.when(F.col("id") % 17 == 0, None).otherwise((F.col("id") * 7919 % 97).cast("decimal(28,2)"))
-        .alias("v"))
+        F.when(F.col("id") % 17 == 0, None)
+        .otherwise((F.col("id") * 7919 % 97).cast("decimal(28,2)")).alias("v"))
     got, want = _ranked_both_ways(df, partitions)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
