@@ -1,12 +1,13 @@
 """Keep the clean fact current by merging raw loads in load order.
 
-The clean table is partitioned by order month. A batch of raw rows is validated and reduced to
-one row per business key, then merged with the stored rows of the months it touches: on a key
+The clean table is partitioned by order day. A batch of raw rows is validated and reduced to
+one row per business key, then merged with the stored rows of the days it touches: on a key
 clash the smallest normalised currency wins and its rupee amount is recomputed. The merged
-months are staged, then swapped in with a dynamic partition overwrite, and only then is the
-batch's last loaded_at recorded as the restart point. Merging is idempotent, so rerunning a
-batch, or resuming after a stop at any step, leaves the same table; after the last batch it
-equals a full clean of the same rows, whatever the batch boundaries.
+days are staged, then swapped in with a dynamic partition overwrite, and only then is the
+batch's last loaded_at recorded as the restart point. Loads mostly carry recent orders, so a
+batch rewrites about its own volume rather than whole months of stored rows. Merging is
+idempotent, so rerunning a batch, or resuming after a stop at any step, leaves the same table;
+after the last batch it equals a full clean of the same rows, whatever the batch boundaries.
 """
 
 import datetime as dt
@@ -22,7 +23,7 @@ from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, M
 from salescope.sources.storage import run_folder
 from salescope.sources.tables import SalesTables
 
-PARTITION = "order_month"
+PARTITION = "order_day"
 PROGRESS = T.StructType([T.StructField("batch_id", T.StringType()),
                          T.StructField("rows", T.LongType()),
                          T.StructField("last_loaded_at", T.TimestampNTZType())])
@@ -51,17 +52,18 @@ def batch_keys(batch: DataFrame) -> DataFrame:
 
 
 def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, table: str,
-                     staging: str, months: list = None) -> list:
-    """Upsert one row per business key into the month-partitioned clean table at `table`;
-    return the months rewritten. `months` may be passed when already known."""
-    keys = keys.withColumn(PARTITION, F.trunc("order_date", "month"))
-    if months is None:
-        months = [r[0] for r in keys.select(PARTITION).distinct().collect()]
-    if not months:
-        return months
+                     staging: str, days: list = None) -> list:
+    """Upsert one row per business key into the day-partitioned clean table at `table`;
+    return the order days rewritten. `days` may be passed when already known."""
+    keys = keys.withColumn(PARTITION, F.col("order_date"))
+    if days is None:
+        # One value per order day: bounded by the calendar, not by the data volume.
+        days = [r[0] for r in keys.select(PARTITION).distinct().collect()]
+    if not days:
+        return days
     candidates = keys.select(*BUSINESS_KEY, "currency", PARTITION)
     if _path_exists(spark, table):
-        stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(months))
+        stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(days))
                   .select(*BUSINESS_KEY, "currency", PARTITION))
         candidates = candidates.unionByName(stored)
     merged = (candidates.groupBy(*BUSINESS_KEY_SORT, PARTITION)
@@ -71,7 +73,7 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
     converted.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
-    return months
+    return days
 
 
 def load_periods(raw: DataFrame, after, grain: str) -> list:
@@ -118,15 +120,15 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
             batch = batch.where(F.col("loaded_at") > F.lit(after))
         batch_id = start.strftime("%Y%m%d")
         ruled = batch.withColumn("rule", prepare.first_failed_rule())
-        # One small job: the months the batch touches and its last load time.
-        month = F.when(F.col("rule").isNull(), F.trunc("order_date", "month"))
-        facts = ruled.agg(F.collect_set(month).alias("months"), F.count(F.lit(1)).alias("rows"),
+        # One small job: the order days the batch touches and its last load time.
+        day = F.when(F.col("rule").isNull(), F.col("order_date"))
+        facts = ruled.agg(F.collect_set(day).alias("days"), F.count(F.lit(1)).alias("rows"),
                           F.max("loaded_at").alias("last")).first()
         (ruled.where(F.col("rule").isNotNull())
          .select(*SALES_COLUMNS, "source_file", "loaded_at", "rule")
          .write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}"))
         merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging/{batch_id}",
-                         months=list(facts["months"]))
+                         days=list(facts["days"]))
         (spark.createDataFrame([(batch_id, facts["rows"], facts["last"])], PROGRESS)
          .write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}"))
         done += 1

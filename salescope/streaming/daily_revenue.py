@@ -6,8 +6,8 @@ late rows go to their own table through an exactly-once file sink and stay out o
 On-time rows must be cleaned as in the batch job, including the rule that the surviving row of
 a business key is the one with the smallest currency. A later arrival can therefore replace a
 survivor, which an append-only streaming aggregate cannot retract. Each micro-batch is instead
-merged by key into a month-partitioned clean table, and the daily totals of the months it
-touched are recomputed and swapped in with a dynamic partition overwrite. Both steps are
+merged by key into a day-partitioned clean table, and the totals of the days it touched are
+recomputed and swapped in with a dynamic partition overwrite. Both steps are
 idempotent, so the checkpoint's replay of an unfinished batch after a restart changes nothing.
 """
 
@@ -49,12 +49,14 @@ def _merge_batch(rates: DataFrame, output: str, late_after_days: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         on_time = batch.where(~is_late(late_after_days) | F.col("order_date").isNull())
-        months = merge_into_clean(spark, batch_keys(on_time), rates, f"{output}/clean",
-                                  f"{output}/staging/{batch_id}")
-        if not months:
+        days = merge_into_clean(spark, batch_keys(on_time), rates, f"{output}/clean",
+                                f"{output}/staging/{batch_id}")
+        if not days:
             return
-        touched = spark.read.parquet(f"{output}/clean").where(F.col(PARTITION).isin(months))
-        (daily_market_totals(touched).withColumn(PARTITION, F.trunc("order_date", "month"))
+        touched = spark.read.parquet(f"{output}/clean").where(F.col(PARTITION).isin(days))
+        # The totals hold one row per market and day, so one task per day writes one file.
+        (daily_market_totals(touched).withColumn(PARTITION, F.col("order_date"))
+         .repartition(PARTITION)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(f"{output}/daily"))
     return merge
