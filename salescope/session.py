@@ -2,7 +2,10 @@
 
 Shuffle partitions are sized from the input volume so each holds about `target_partition_mb`
 of data, adaptive execution coalesces small partitions and splits skewed ones, and file splits
-match the same target. Nothing here is required for correctness.
+match the same target. Streaming state lives in RocksDB on executor disks, with changelog
+checkpoints, rather than on the JVM heap: the line ingest keeps one key per line ever seen,
+which outgrows memory on a large feed. Nothing here is required for correctness, and a
+streaming query keeps the state store it started with (Spark records it in the checkpoint).
 """
 
 import math
@@ -34,6 +37,9 @@ def scale_settings(total_input_bytes: int, cores: int,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
