@@ -116,3 +116,9 @@ def test_numbers_survive_a_change_of_split_size(spark, tmp_path, small_splits):
     df = read_export_files(spark, str(tmp_path / "in"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
     assert sorted(tuple(r) for r in df.collect()) == expected_lines(FILES)
+
+
+def test_byte_order_mark_is_dropped_from_the_first_line_only(spark, tmp_path):
+    write_files(tmp_path / "in", {"bom.csv": "\ufeff" + HEADER + "\n\ufeffx\n"})
+    got = sorted(tuple(r) for r in read_export_files(spark, str(tmp_path / "in")).collect())
+    assert got == [("bom.csv", 1, HEADER), ("bom.csv", 2, "\ufeffx")]
