@@ -4,6 +4,7 @@ and no single-partition window over per-customer rows."""
 import pytest
 
 from salescope.plans import reports
+from salescope.sources.export_files import read_export_files
 
 
 def plan(df):
@@ -21,7 +22,8 @@ PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInP
 
 @pytest.mark.parametrize("name", ["customer_profiles", "customer_pareto", "market_performance",
                                   "product_performance", "measure_churn_rate", "cleaning_summary",
-                                  "kpis_by_year", "approx_active_customers_by_month"])
+                                  "kpis_by_year", "approx_active_customers_by_month",
+                                  "market_expansion_candidates"])
 def test_no_python_in_plans(spark, data_dir, name):
     text = plan(getattr(reports, name)(spark, data_dir))
     assert not any(node in text for node in PY_NODES)
@@ -49,3 +51,19 @@ def test_customer_ranking_window_is_partitioned(spark, data_dir):
     windows = [line for line in text.splitlines() if "Window [" in line and "revenue" in line]
     assert windows and all("], [_rank_part" in line for line in windows)
     assert not any("row_number" in line for line in text.splitlines() if "Window [" in line)
+
+
+def test_expansion_candidates_scan_the_fact_once(spark, data_dir):
+    text = plan(reports.market_expansion_candidates(spark, data_dir))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "txn_raw" in line]
+    assert len(scans) == 1
+
+
+def test_file_lines_are_not_shuffled(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text("h\nx\n")
+    text = plan(read_export_files(spark, str(folder)))
+    shuffles = [line for line in text.splitlines()
+                if "Exchange" in line and "BroadcastExchange" not in line]
+    assert not shuffles, shuffles
