@@ -3,6 +3,7 @@
 The file contents below are made up for the test.
 """
 
+import gzip
 import os
 
 import pytest
@@ -122,3 +123,13 @@ def test_byte_order_mark_is_dropped_from_the_first_line_only(spark, tmp_path):
     write_files(tmp_path / "in", {"bom.csv": "\ufeff" + HEADER + "\n\ufeffx\n"})
     got = sorted(tuple(r) for r in read_export_files(spark, str(tmp_path / "in")).collect())
     assert got == [("bom.csv", 1, HEADER), ("bom.csv", 2, "\ufeffx")]
+
+
+def test_compressed_files_are_numbered_too(spark, tmp_path, small_splits):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    text = FILES["b.csv"]
+    with gzip.open(folder / "b.csv.gz", "wt", newline="") as f:
+        f.write(text)
+    got = sorted(tuple(r) for r in read_export_files(spark, str(folder)).collect())
+    assert got == [("b.csv.gz", n, line) for _, n, line in expected_lines({"b.csv": text})]
