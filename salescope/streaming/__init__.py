@@ -1 +1,2 @@
-"""Structured Streaming jobs: continuous import of export lines and daily market revenue."""
+"""Structured Streaming jobs: continuous import of export lines or of landed CSV files, and
+daily market revenue."""
