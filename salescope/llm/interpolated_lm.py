@@ -35,6 +35,10 @@ _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LEFT, _RIGHT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xC2B2AE3D27D4EB4F)
 
+# Bigram keys are exchanged with 48 bits: two of a billion bigrams that share one are a few in a
+# million, and only blur an estimate. Words keep 64 bits, as their counts are reported.
+_BIGRAM_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+
 _letters = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _letters[[9, 10, 11, 12, 13, 32]] = 0
 _letters[65:91] = _letters[97:123]
@@ -132,7 +136,8 @@ class _Chunk:
         end = np.searchsorted(self.words, _END).astype(np.int32)
         self.before = np.r_[end, self.place[:-1]]
         pairs = self.words[self.before] * _LEFT + (self.words[self.place] ^ _RIGHT) * _RIGHT
-        self.bigrams, self.bigram = np.unique(pairs ^ pairs >> np.uint64(31), return_inverse=True)
+        self.bigrams, self.bigram = np.unique((pairs ^ pairs >> np.uint64(31)) & _BIGRAM_BITS,
+                                              return_inverse=True)
         self.train = np.repeat(~self.held, self.lengths)
 
 
