@@ -90,21 +90,27 @@ def best_fit_decreasing(sizes, capacity: int) -> list[int]:
 
 def fit_into(sizes: list[int], shards: int) -> list[int]:
     """Best-fit-decreasing into at most `shards` bins of the smallest capacity found for which
-    that many suffice. `sizes` in decreasing order."""
-    if not sizes:
-        return []
-    low = max(sizes[0], -(-sum(sizes) // shards))
+    that many suffice. A size that is an equal share or more fills a bin alone, and the others are
+    packed as evenly as they can be. `sizes` in decreasing order."""
+    left, alone = sum(sizes), 0
+    while alone < min(len(sizes), shards - 1) and sizes[alone] * (shards - alone) >= left:
+        left -= sizes[alone]
+        alone += 1
+    rest, open_shards = sizes[alone:], shards - alone
+    if not rest:
+        return list(range(alone))
+    low = max(rest[0], -(-left // open_shards))
     high, best = 2 * low, None
     while best is None or low < high:
         middle = high if best is None else (low + high) // 2
-        bins = best_fit_decreasing(sizes, middle)
-        if max(bins) < shards:
+        bins = best_fit_decreasing(rest, middle)
+        if max(bins) < open_shards:
             high, best = middle, bins
         elif best is None:
             high *= 2
         else:
             low = middle + 1
-    return best
+    return [*range(alone), *(alone + number for number in best)]
 
 
 def _bundled(groups: DataFrame, capacity: int) -> DataFrame:
