@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIVOTS = 32
+PIVOTS = 16
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 16_384
-FIRST_STEP = 256
+# Candidates are evaluated up to these places in the order of their bounds, then all others.
+STEPS = (256, 1024, 4096)
 
 
 def top_of_block(query_ids, queries, ids, vectors, pivots, k: int):
@@ -25,30 +26,42 @@ def top_of_block(query_ids, queries, ids, vectors, pivots, k: int):
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) \
         * queries.shape[1] < 2.0 ** 52
     norms, own_norms = (vectors ** 2).sum(axis=1), (queries ** 2).sum(axis=1)
-    table = np.sqrt(np.maximum(norms[:, None] - 2 * vectors @ pivots.T + (pivots ** 2).sum(axis=1), 0))
-    from_query = np.sqrt(np.maximum(
-        own_norms[:, None] - 2 * queries @ pivots.T + (pivots ** 2).sum(axis=1), 0))
+    table = _distances(pivots, vectors, norms)
+    from_query = _distances(pivots, queries, own_norms).T
     large = None if exact else vectors.astype(object)
+    steps = [at for at in STEPS if at < len(ids)]
     for number, query, own, away in zip(query_ids, queries, own_norms, from_query):
-        apart = np.abs(table - away).max(axis=1)
+        apart = np.abs(table - away[:, None]).max(axis=0)
         # A small margin covers the rounding of distances.
-        bound = (own + norms - apart ** 2) / 2
-        bound += 1e-6 * (own + norms) + 1e-6
-        order = np.argsort(-bound)
-        best_ids, best, start, step = np.empty(0, np.int64), np.empty(0), 0, FIRST_STEP
-        while start < len(order):
-            if len(best) == k and bound[order[start]] < best[-1]:
+        bound = (own + norms - apart ** 2) / 2 + 1e-6 * (own + norms + 1)
+        # Ordered by bound from step to step; the element at each step is the largest that follows.
+        order = np.argpartition(-bound, steps) if steps else np.arange(len(ids))
+        best_ids, best = np.empty(0, np.int64), np.empty(0)
+        for start, end in zip([0, *steps], [*steps, len(ids)]):
+            if start and len(best) == k and bound[order[start]] < best[-1]:
                 break
-            part = order[start:start + step]
-            part = part[ids[part] != number]
-            scores = vectors[part] @ query if exact else large[part] @ query.astype(object)
-            best, best_ids = np.r_[best, scores], np.r_[best_ids, ids[part]]
+            part = order[start:end]
+            if not exact:
+                scores = large[part] @ query.astype(object)
+            elif 4 * len(part) > len(ids):  # reading all in order is faster than picking many
+                scores = (vectors @ query)[part]
+            else:
+                scores = vectors[part] @ query
+            fits = ids[part] != number
+            if len(best) == k:
+                fits &= (scores >= best[-1]).astype(bool)
+            best, best_ids = np.r_[best, scores[fits]], np.r_[best_ids, ids[part[fits]]]
             first = np.lexsort((best_ids, -best))[:k]
             best, best_ids = best[first], best_ids[first]
-            start, step = start + step, 2 * step
         yield number, best_ids, best
 
 
+def _distances(pivots: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """Euclidean distances, one row per pivot."""
+    squares = (pivots ** 2).sum(axis=1)[:, None] - 2 * pivots @ vectors.T + norms
+    return np.sqrt(np.maximum(squares, 0))
+
+
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
     """Rows of integers as doubles; shorter vectors are filled with zeros."""
     column = table.column("v").combine_chunks()
