@@ -3,16 +3,20 @@
 import numpy as np
 import zstandard
 
+# Contexts are costly to make and small columns many: one of each per process.
+_compressor = zstandard.ZstdCompressor(level=1)
+_decompressor = zstandard.ZstdDecompressor()
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers: the lowest bytes of all values, then the next ones, and so on."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return _compressor.compress(planes.tobytes())
 
 
 def unpack(data: bytes, dtype) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    planes = np.frombuffer(_decompressor.decompress(data), np.uint8)
     return np.ascontiguousarray(planes.reshape(width, -1).T).view(dtype).ravel()
 
 

@@ -122,7 +122,7 @@ class WordEncoder(dict):
         ending = model["end_of_word_suffix"]
         self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
         self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(ending)]] = True
-        self.with_tail = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+        self.with_tail = re.compile(r"""([^\W\d_]+)([!-&(-/:-@[-`{-~]+)""")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, one bytes object each."""
@@ -137,7 +137,7 @@ class WordEncoder(dict):
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def _learn(self, words: set) -> None:
-        # A word and the punctuation after it are encoded apart, so each is looked up alone.
+        # A word and the ASCII punctuation after it (no apostrophe: 's is a unit) are encoded apart, so each is looked up alone.
         tails = {word: match.groups() for word in words
                  if not word.isalpha() and (match := self.with_tail.fullmatch(word))}
         parts = {part for pair in tails.values() for part in pair}.difference(self)
