@@ -26,10 +26,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return simhash.drop_near_duplicates(docs)
 
 
-def mix_qualities(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents as often as the target shares of good, poor and toxic text ask."""
-    return soft_mixing.mix_documents(docs, queries.quality_domains(spark, data_dir),
-                                     queries.QUALITY_TARGETS)
+def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat documents of scarce languages until the languages have their target shares."""
+    return soft_mixing.mix_documents(docs, queries.labelled_languages(docs),
+                                     queries.LANGUAGE_TARGETS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ STAGES = [
     ("language", identify_language),
     ("exact copies", drop_exact_copies),
     ("near copies", drop_near_copies),
-    ("mix", mix_qualities),
+    ("mix", mix_languages),
     ("token ids", encode),
 ]
 

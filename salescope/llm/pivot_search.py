@@ -28,7 +28,7 @@ def top_of_block(query_ids, queries, ids, vectors, pivots, k: int):
     norms, own_norms = (vectors ** 2).sum(axis=1), (queries ** 2).sum(axis=1)
     table = _distances(pivots, vectors, norms)
     from_query = _distances(pivots, queries, own_norms).T
-    large = None if exact else vectors.astype(object)
+    large = None if exact else vectors.astype(np.int64).astype(object)
     steps = [at for at in STEPS if at < len(ids)]
     for number, query, own, away in zip(query_ids, queries, own_norms, from_query):
         apart = np.abs(table - away[:, None]).max(axis=0)
@@ -42,7 +42,7 @@ def top_of_block(query_ids, queries, ids, vectors, pivots, k: int):
                 break
             part = order[start:end]
             if not exact:
-                scores = large[part] @ query.astype(object)
+                scores = large[part] @ query.astype(np.int64).astype(object)
             elif 4 * len(part) > len(ids):  # reading all in order is faster than picking many
                 scores = (vectors @ query)[part]
             else:

@@ -16,8 +16,8 @@ from salescope.sources.storage import run_folder
 
 SHARDS = 8
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Shares of the training tokens by quality of the text.
-QUALITY_TARGETS = {"good": 0.9, "poor": 0.08, "toxic": 0.02}
+# Shares of the training tokens by language.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,11 +36,9 @@ def _id_remainder(by: int):
     return F.crc32(F.col("doc_id").cast("string")) % by
 
 
-def quality_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `labels` table as (doc_id, domain): toxic, else good or poor."""
-    return _table(spark, data_dir, "labels").select(
-        "doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good")
-        .when(F.col("quality") == 0, "poor").alias("domain"))
+def labelled_languages(documents: DataFrame) -> DataFrame:
+    """(doc_id, domain) of the documents that name their language."""
+    return documents.filter("lang IS NOT NULL").select("doc_id", F.col("lang").alias("domain"))
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +63,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"))
 
 
-def quality_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document should be seen so that qualities reach their target shares."""
-    return soft_mixing.mixing_rates(_table(spark, data_dir, "documents"),
-                                    quality_domains(spark, data_dir), QUALITY_TARGETS).drop("_draw")
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document should be seen so that languages reach their target shares."""
+    documents = _table(spark, data_dir, "documents")
+    return soft_mixing.mixing_rates(documents, labelled_languages(documents),
+                                    LANGUAGE_TARGETS).drop("_draw")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

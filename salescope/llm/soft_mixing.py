@@ -20,6 +20,8 @@ LABELLED_ROWS = 20_000
 # Word evidence counts from this many standard errors on.
 CLEAR_ERRORS = 3
 MAX_ROUNDS = 60
+# Rates stay at least this far above 0 while they are fitted, so scaling can keep every document.
+LEAST_RATE = 0.2
 TOLERANCE = 1e-3
 
 
@@ -34,6 +36,7 @@ def learn_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
                   id_col: str = "doc_id", text_col: str = "text",
                   domain_col: str = "domain") -> tuple[list[float], list[list[float]]]:
     """Log prior odds, and log odds of each word bucket, of every domain against the first one.
+    A word counts once per document: how often one document repeats it says little.
 
     `labels` has the id and the domain of some documents; those with other domains are ignored, and
     an id labelled twice counts with its smallest label.
@@ -41,7 +44,7 @@ def learn_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     chosen = (labels.filter(F.col(domain_col).isin(domains)).groupBy(F.col(id_col).alias("_label_id"))
               .agg(F.min(domain_col).alias("_domain"))
               .orderBy(F.xxhash64("_label_id"), "_label_id").limit(LABELLED_ROWS))
-    codes = (documents.select(F.col(id_col).alias("_label_id"), _word_codes(text_col).alias("codes"))
+    codes = (documents.select(F.col(id_col).alias("_label_id"), F.array_distinct(_word_codes(text_col)).alias("codes"))
              .join(F.broadcast(chosen), "_label_id")
              .select("_domain", F.explode_outer("codes").alias("code")))
     # At most one row per domain and bucket reaches the driver.
@@ -49,11 +52,11 @@ def learn_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
               codes.groupBy("_domain", "code").agg(F.count("*").alias("n")).collect()}
     rows = {r["_domain"]: r["n"] for r in
             chosen.groupBy("_domain").agg(F.count("*").alias("n")).collect()}
-    total = {d: sum(n for (own, _), n in counts.items() if own == d) + BUCKETS / 2 for d in domains}
 
     def odds(domain: str, code: int) -> float:
         own, base = (counts.get((d, code), 0) + 0.5 for d in (domain, domains[0]))
-        value = math.log(own / total[domain]) - math.log(base / total[domains[0]])
+        value = (math.log(own / (rows.get(domain, 0) + 1))
+                 - math.log(base / (rows.get(domains[0], 0) + 1)))
         return value if abs(value) > CLEAR_ERRORS * math.sqrt(1 / own + 1 / base) else 0.0
 
     prior = [math.log((rows.get(d, 0) + 0.5) / (rows.get(domains[0], 0) + 0.5)) for d in domains]
@@ -68,15 +71,16 @@ def _literal(values, kind: str):
 def with_membership(documents: DataFrame, model, *columns, text_col: str = "text") -> DataFrame:
     """The given columns, `tokens` (words) and `membership` (a probability per domain)."""
     prior, odds = model
-    coded = documents.select(*columns, _word_codes(text_col).alias("_codes"))
+    coded = documents.select(*columns, _word_codes(text_col).alias("_codes")).withColumn(
+        "_seen", F.array_distinct("_codes"))
 
     def summed(start: float, weights: list[float]):
         own = _literal(weights, "array<double>")
-        return F.aggregate("_codes", F.lit(float(start)), lambda s, c: s + F.get(own, c))
+        return F.aggregate("_seen", F.lit(float(start)), lambda s, c: s + F.get(own, c))
 
     # The first domain's odds against itself are 0.
     sums = [summed(start, weights) for start, weights in zip(prior[1:], odds[1:])]
-    scored = coded.select(*[c for c in coded.columns if c != "_codes"],
+    scored = coded.select(*[c for c in coded.columns if c not in ("_codes", "_seen")],
                           F.size("_codes").cast("long").alias("tokens"),
                           F.array(F.lit(0.0), *sums).alias("_odds"))
     top = F.array_max("_odds")
@@ -88,24 +92,24 @@ def with_membership(documents: DataFrame, model, *columns, text_col: str = "text
 
 def _rate(steps: list[list[float]]):
     """A document's rate after the given gradient steps: from 1, moved by its membership in each
-    domain and held at 0 or more."""
+    domain and held at LEAST_RATE or more."""
     if not steps:
         return F.lit(1.0)
 
     def moved(rate, step):
         change = F.aggregate(F.zip_with("membership", step, lambda p, g: p * g), F.lit(0.0),
                              lambda s, x: s + x)
-        return F.greatest(F.lit(0.0), rate - change)
+        return F.greatest(F.lit(LEAST_RATE), rate - change)
 
     return F.aggregate(_literal(steps, "array<array<double>>"), F.lit(1.0), moved)
 
 
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
-    """`members` (tokens, membership) with a `rate` of 0 or more for each document.
+    """`members` (tokens, membership) with a `rate` of 1 or more for each document.
 
     Expected domain shares after weighting by the rates match the targets (which sum to 1) as nearly
-    as nonnegative rates can. Rates are scaled so that a document which is surely in the domain that
-    lacks most has rate 1.
+    as such rates can. Rates are scaled so that the smallest is 1: scarce domains are repeated and
+    no document is dropped.
     """
     tokens = [F.sum(F.col("tokens") * F.get("membership", F.lit(k))) for k in range(len(targets))]
     natural = [x or 0.0 for x in members.agg(*tokens).first()]
@@ -120,32 +124,32 @@ def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
         rated = [F.sum(F.col("tokens") * F.col("rate") * F.get("membership", F.lit(k)))
                  for k in range(len(targets))]
         shares = [(x or 0.0) / total for x in members.withColumn("rate", _rate(steps)).agg(*rated).first()]
-    pure = [1.0] * len(targets)
-    for step in steps:
-        pure = [max(0.0, rate - change) for rate, change in zip(pure, step)]
-    return members.withColumn("rate", _rate(steps) / F.lit(max(pure)))
+    least = members.agg(F.min(_rate(steps))).first()[0] or 1.0
+    return members.withColumn("rate", _rate(steps) / F.lit(least))
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float],
                  id_col: str = "doc_id", text_col: str = "text",
                  domain_col: str = "domain") -> DataFrame:
     """One row per document: doc_id, tokens, membership (a probability for each domain of
-    `targets`, in that order), rate, and copies: the rate rounded up or down by a hash of id and
+    `targets` that is labelled at all, in that order; the others can't be told and are left out), rate, and copies: the rate rounded up or down by a hash of id and
     text, so that the copies of many documents add up to their rates.
 
     Texts that are null or without words have the domains' prior membership and no tokens. Without
     labels all documents are equal and keep rate 1. Repeated rows get equal results.
     """
-    domains = list(targets)
+    labelled = {row[0] for row in labels.filter(F.col(domain_col).isin(list(targets)))
+                .select(domain_col).distinct().collect()}
+    domains = [domain for domain in targets if domain in labelled] or list(targets)[:1]
     model = learn_domains(documents, labels, domains, id_col, text_col, domain_col)
     members = cut(with_membership(
         documents, model, F.col(id_col).alias("doc_id"),
         F.xxhash64(F.col(id_col), F.col(text_col)).alias("_draw"), text_col=text_col))
     share = F.pmod("_draw", F.lit(1 << 30)) / float(1 << 30)
-    whole = sum(targets.values())
-    return fit_rates(members, [x / whole for x in targets.values()]).select(
+    whole = sum(targets[domain] for domain in domains)
+    return fit_rates(members, [targets[domain] / whole for domain in domains]).select(
         "doc_id", "tokens", "membership", "rate",
-        F.floor(F.col("rate") + share).cast("int").alias("copies"), "_draw")
+        F.floor(F.round("rate", 6) + share).cast("int").alias("copies"), "_draw")
 
 
 def mix_documents(documents: DataFrame, labels: DataFrame, targets: dict[str, float],

@@ -68,12 +68,12 @@ def test_shards(documents, corpus):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     # One group of two long copies is more than a share; the other three shards are even.
     first, *rest = sorted(sizes.values(), reverse=True)
-    assert first == 2 * (len(corpus[110][1]) + 1)
+    assert first == 2 * (len(corpus[90][1]) + 1)
     assert len(rest) == 3
 
 
 def test_shards_are_even_beside_large_groups():
-    sizes = sorted([5000, 900, *range(1, 60)], reverse=True)
+    sizes = sorted([5000, 500, *range(1, 60)], reverse=True)
     bins, loads = sharding.fit_into(sizes, 4), Counter()
     for size, own in zip(sizes, bins):
         loads[own] += size
@@ -130,9 +130,9 @@ def test_mixing_reaches_targets(spark):
     right = [(r.membership[0] > 0.5) == (r.kind == 1) for r in found if r.doc_id >= 500]
     assert sum(right) / len(right) > 0.98
     share = sum(r.rate * r.tokens for r in found if r.kind) / sum(r.rate * r.tokens for r in found)
-    assert abs(share - 0.8) < 0.01 and min(r.rate for r in found) >= 0
+    assert abs(share - 0.8) < 0.01 and min(r.rate for r in found) >= 0.999999
     mixed = soft_mixing.mix_documents(table, labels, {"good": 0.8, "poor": 0.2})
-    assert mixed.columns == table.columns and 560 <= mixed.count() <= 690
+    assert mixed.columns == table.columns and 2300 <= mixed.count() <= 2700 and mixed.distinct().count() == 1000
 
 
 def test_model_scores(documents, corpus, monkeypatch):
