@@ -44,6 +44,11 @@ def restart_point(spark: SparkSession, state: str):
             .agg(F.max("last_loaded_at")).first()[0])
 
 
+def _load_time(value: dt.datetime):
+    """A load time as a literal without time zone, whatever zone the process runs in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def batch_keys(batch: DataFrame) -> DataFrame:
     """Valid rows of a raw batch reduced to one row per key with its smallest currency."""
     valid = (batch.select(*BUSINESS_KEY, normalized_currency(F.col("currency")).alias("currency"))
@@ -54,7 +59,13 @@ def batch_keys(batch: DataFrame) -> DataFrame:
 def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, table: str,
                      staging: str, days: list = None) -> list:
     """Upsert one row per business key into the day-partitioned clean table at `table`;
-    return the order days rewritten. `days` may be passed when already known."""
+    return the order days rewritten. `days` may be passed when already known.
+
+    `staging` belongs to this batch alone. If it holds a complete copy, an earlier attempt may have
+    stopped while it replaced partitions, so that swap is finished before anything is merged.
+    """
+    if _path_exists(spark, f"{staging}/_SUCCESS"):
+        _swap_in(spark, staging, table)
     keys = keys.withColumn(PARTITION, F.col("order_date"))
     if days is None:
         # One value per order day: bounded by the calendar, not by the data volume.
@@ -71,16 +82,22 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
     converted = prepare.with_rupee_amount(merged, rates).select(*CLEAN_COLUMNS, PARTITION)
     # Stage first: a table cannot be overwritten while the same job reads it.
     converted.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+    _swap_in(spark, staging, table)
+    return days
+
+
+def _swap_in(spark: SparkSession, staging: str, table: str) -> None:
+    """Replace the partitions of `table` that `staging` has."""
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
-    return days
 
 
 def load_periods(raw: DataFrame, after, grain: str) -> list:
     """Start of each load period (day, week, month, quarter or year) holding rows loaded
     after `after`."""
-    pending = raw if after is None else raw.where(F.col("loaded_at") > F.lit(after))
-    starts = pending.select(F.date_trunc(grain, "loaded_at").alias("p")).distinct()
+    pending = raw if after is None else raw.where(F.col("loaded_at") > _load_time(after))
+    start = F.date_trunc(grain, "loaded_at").cast("timestamp_ntz")
+    starts = pending.select(start.alias("p")).distinct()
     # One value per load period: bounded by the calendar, not by the data volume.
     return sorted(r[0] for r in starts.collect())
 
@@ -115,10 +132,12 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         if max_batches is not None and done >= max_batches:
             break
         end = _period_end(start, grain)
-        batch = raw.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        batch = raw.where((F.col("loaded_at") >= _load_time(start))
+                          & (F.col("loaded_at") < _load_time(end)))
         if after is not None:
-            batch = batch.where(F.col("loaded_at") > F.lit(after))
-        batch_id = start.strftime("%Y%m%d")
+            batch = batch.where(F.col("loaded_at") > _load_time(after))
+        # Named by where it starts from, so only a rerun of the same batch replaces its files.
+        batch_id = f"{start:%Y%m%d}" + (f"-after-{after:%Y%m%d%H%M%S%f}" if after else "")
         ruled = batch.withColumn("rule", prepare.first_failed_rule())
         # One small job: the order days the batch touches and its last load time.
         day = F.when(F.col("rule").isNull(), F.col("order_date"))
@@ -131,6 +150,7 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
                          days=list(facts["days"]))
         (spark.createDataFrame([(batch_id, facts["rows"], facts["last"])], PROGRESS)
          .write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}"))
+        after = facts["last"]
         done += 1
     if not _path_exists(spark, table):
         return spark.createDataFrame([], _clean_schema())

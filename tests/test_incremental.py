@@ -1,6 +1,10 @@
 """The incremental merge: resumable, idempotent, and equal to a full clean at the end."""
 
+import datetime as dt
+import shutil
+import time
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from salescope.operators import prepare
 from salescope.plans.incremental import restart_point, run_incremental_clean
 from salescope.sources.storage import shared_root
 from salescope.sources.tables import SalesTables
+from tests import frames
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +45,53 @@ def test_batch_boundaries_do_not_matter(spark, tables):
     by_year = run_incremental_clean(spark, raw, rates, f"{root}/year", grain="year")
     by_quarter = run_incremental_clean(spark, raw, rates, f"{root}/quarter", grain="quarter")
     assert same_rows(by_year, by_quarter)
+
+
+@pytest.fixture
+def process_west_of_session(monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def loaded(spark, *rows):
+    """One valid sale per (customer, order day, load day), made up for the tests."""
+    return frames.txn(spark, [(c, "P1", "M1", day, 1, "5.00", "INR", dt.datetime(*load, 0, 30))
+                              for c, day, load in rows])
+
+
+def new_state(spark):
+    return f"{shared_root(spark)}/salescope-test/{uuid.uuid4().hex}"
+
+
+@pytest.mark.parametrize("grain", ["day", "month", "quarter"])
+def test_loads_survive_another_process_time_zone(spark, process_west_of_session, grain):
+    day = dt.date(2020, 1, 4)
+    raw = loaded(spark, ("C1", day, (2020, 1, 6)), ("C2", day, (2020, 3, 15)), ("C3", day, (2020, 4, 1)))
+    result = run_incremental_clean(spark, raw, frames.rates(spark), new_state(spark), grain=grain)
+    assert sorted(r.customer_code for r in result.collect()) == ["C1", "C2", "C3"]
+
+
+def test_stop_during_the_swap_loses_nothing(spark):
+    """The old partition is gone, the new one not yet there, and no progress is recorded."""
+    state, rates = new_state(spark), frames.rates(spark)
+    one, two = dt.date(2020, 1, 4), dt.date(2020, 1, 5)
+    first = [("C0", one, (2020, 1, 6)), ("C1", two, (2020, 1, 6))]
+    run_incremental_clean(spark, loaded(spark, *first), rates, state)
+    raw = loaded(spark, *first, ("C2", two, (2020, 2, 6)))
+    run_incremental_clean(spark, raw, rates, state)
+    folder = state.removeprefix("file:")
+    shutil.rmtree(f"{folder}/clean/order_day=2020-01-05")
+    shutil.rmtree(next(Path(folder, "progress").glob("batch=20200201*")))
+    resumed = run_incremental_clean(spark, raw, rates, state)
+    assert sorted(r.customer_code for r in resumed.collect()) == ["C0", "C1", "C2"]
+
+
+def test_each_run_keeps_its_quarantine(spark):
+    state, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
+    rejected = lambda *loads: loaded(spark, *((None, day, load) for load in loads))
+    run_incremental_clean(spark, rejected((2020, 1, 6)), rates, state, grain="quarter")
+    run_incremental_clean(spark, rejected((2020, 1, 6), (2020, 2, 6)), rates, state, grain="quarter")
+    assert spark.read.parquet(f"{state}/quarantine").count() == 2
