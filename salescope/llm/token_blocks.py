@@ -10,6 +10,8 @@ order, so any storage that Spark writes to can hold them and a rerun task replac
 import json
 import re
 import zlib
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ BLOCK_TOKENS = 1 << 20
 LANES = 1024
 STEPS_PER_RESTART = 256
 SCALE_BITS = 18
-MAX_WORDS = 800_000
+MAX_WORDS = 1_500_000
 MAX_WORD_CHARS = 64
 
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -130,24 +132,33 @@ class WordEncoder(dict):
         split = [text.split(" " if _SEPARATORS.search(text) else None) for text in texts]
         if len(self) > MAX_WORDS:
             self.clear()
+        found = [list(map(self.get, words)) for words in split]
         fresh = set()
-        for words in split:
-            fresh.update(words)
-        self._learn(fresh.difference(self))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        for words, ids in zip(split, found):
+            fresh.update(compress(words, map(not_, ids)))
+        self._learn(fresh)
+        return [b"".join([known or self[word] for known, word in zip(ids, words)])
+                for ids, words in zip(found, split)]
 
     def _learn(self, words: set) -> None:
-        # A word and the ASCII punctuation after it (no apostrophe: 's is a unit) are encoded apart, so each is looked up alone.
-        tails = {word: match.groups() for word in words
-                 if not word.isalpha() and (match := self.with_tail.fullmatch(word))}
-        parts = {part for pair in tails.values() for part in pair}.difference(self)
-        rest = (words - tails.keys()) | parts
-        plain = [word for word in rest if word.isalpha()]
+        plain, other, tails = [], [], {}
+        for word in words:
+            if word.isalpha():
+                plain.append(word)
+            elif match := self.with_tail.fullmatch(word):
+                tails[word] = match.groups()
+            else:
+                other.append(word)
+        # A word and the ASCII punctuation after it (no apostrophe: 's is a unit) are encoded
+        # apart, so each is looked up alone.
+        for part in {part for pair in tails.values() for part in pair}:
+            if part not in self and part not in words:
+                (plain if part.isalpha() else other).append(part)
         for start in range(0, len(plain), 20_000):
             self._learn_plain(plain[start:start + 20_000])
-        other = [word for word in rest if not word.isalpha()]
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        for word, ids in zip(other, encoded):
+            self[word] = np.array(ids.ids, "<u4").tobytes()
         for word, (stem, tail) in tails.items():
             self[word] = self[stem] + self[tail]
 
@@ -184,8 +195,8 @@ def _encoded(batches, tokenizer_json: str):
     """(document ids, ids with the end id) for slices of the batches; long texts come alone."""
     encoder, end = _encoder(tokenizer_json), np.array([END_OF_TEXT], "<u4").tobytes()
     for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
+        for start in range(0, batch.num_rows, 200):
+            part = batch.slice(start, 200)
             texts = part.column("text").to_pylist()
             yield part.column("doc_id").to_pylist(), [x + end for x in encoder.encode(texts)]
 
