@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.bands import QTY_BANDS, QTY_DEFAULT, TIER_DEFAULT, TIERS, band_above
 from salescope.functions.dates import month_index
-from salescope.functions.joins import null_safe_join, small_side
+from salescope.functions.joins import null_safe_join
 from salescope.functions.numeric import ratio_or_zero
 from salescope.schemas import MONEY_SUM
 
@@ -154,5 +154,5 @@ def measure_market_status(star: DataFrame, markets: DataFrame, where=None,
     """Every market of the master banded by units sold; markets without sales show NO SALES."""
     sold = _rows(star, where).groupBy("market_code").agg(F.sum("sales_qty").alias("sales_qty"))
     return (markets.select("market_code", "market_name", "zone")
-            .join(small_side(sold), "market_code", "left")
+            .join(sold, "market_code", "left")
             .withColumn("market_status", band_above(F.col("sales_qty"), bands, QTY_DEFAULT)))
