@@ -1,28 +1,8 @@
-"""Dimension joins that broadcast only a side whose size has been checked."""
+"""Joins on keys that may be NULL."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension up to this many rows is shipped to every executor; larger ones are shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows. Reads no more than max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark df for broadcast when it is proven small; otherwise leave the join to the planner,
-    which shuffles both sides (and lets adaptive execution split a skewed key)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact to a dimension keyed by `on`, broadcasting the dimension when small."""
-    return fact.join(small_side(dim, max_broadcast_rows), on, how)
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
     """Equi-join on `keys` where NULL matches NULL (a NULL zone is a group, not a gap). Keeps

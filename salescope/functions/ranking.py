@@ -23,10 +23,6 @@ _LOCAL_RANK = "_rank_local_rank"
 _LOCAL_SUM = "_rank_local_sum"
 
 
-def default_partitions(df: DataFrame) -> int:
-    return max(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def _partition_summary(local: DataFrame, value: str) -> DataFrame:
     """Per range partition: size, sum, offsets, and the global start of its first value's run."""
     per_part = local.groupBy(_PART).agg(
@@ -66,11 +62,11 @@ def rank_descending(df: DataFrame, value: str, tiebreak: str, *, row_number: str
     * ``total_rows`` and ``total_sum``: N and the sum of `value` over all rows.
 
     The input is computed once: the range-partitioned rows are checkpointed to the session's
-    shared checkpoint folder before the summary and the ranking read them.
+    shared checkpoint folder before the summary and the ranking read them. Without `partitions`,
+    adaptive execution merges small neighbouring ranges, so a small table ranks in few files.
     """
-    partitions = partitions or default_partitions(df)
     order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc_nulls_first()]
-    ranged = (df.repartitionByRange(partitions, *order)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
               .sortWithinPartitions(*order)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id())

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import in_years
-from salescope.functions.joins import small_side
 from salescope.schemas import MONEY_SUM
 
 
@@ -46,7 +45,7 @@ def revenue_by_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = sales.groupBy("customer_code").agg(
         F.sum("sales_amount_inr").cast(MONEY_SUM).alias("revenue_inr"))
     names = customers.select("customer_code", "customer_name")
-    return (per_customer.join(small_side(names), "customer_code", "left")
+    return (per_customer.join(names, "customer_code", "left")
             .select("customer_code", "customer_name", "revenue_inr"))
 
 

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import in_year
-from salescope.functions.joins import join_dimension
 from salescope.functions.numeric import half_up_percent, mean, percent_change, ratio
-from salescope.functions.ranking import rank_descending
 from salescope.schemas import MONEY_SUM
 
 
@@ -20,21 +18,23 @@ def market_performance(tx: DataFrame, markets: DataFrame) -> DataFrame:
         F.sum("sales_qty").alias("total_quantity"),
         F.sum("sales_amount").cast(MONEY_SUM).alias("total_revenue"),
         mean("sales_amount").alias("avg_transaction_value"))
-    labelled = join_dimension(per_market, markets.select("market_code", "market_name", "zone"),
-                              "market_code")
-    ranked = rank_descending(labelled, "total_revenue", "market_code", rank="revenue_rank")
-    ranked = rank_descending(ranked, "total_quantity", "market_code", rank="quantity_rank")
-    return ranked.select(
+    labelled = per_market.join(markets.select("market_code", "market_name", "zone"),
+                               "market_code", "left")
+
+    def rank(value):
+        # One row per market, however many sales there are: a window over all of them is small.
+        return F.rank().over(Window.orderBy(F.col(value).desc_nulls_last())).cast("int")
+
+    return labelled.select(
         "market_code", "market_name", "zone", "unique_customers", "transaction_count",
         "total_quantity", "total_revenue", "avg_transaction_value",
         ratio(F.col("total_revenue"), F.col("total_quantity")).alias("avg_unit_price"),
-        "revenue_rank", "quantity_rank")
+        rank("total_revenue").alias("revenue_rank"), rank("total_quantity").alias("quantity_rank"))
 
 
 def _known_market_sales(tx: DataFrame, markets: DataFrame, year: int) -> DataFrame:
-    return join_dimension(tx.where(in_year(F.col("order_date"), year)),
-                          markets.select("market_code", "market_name", "zone"),
-                          "market_code", "inner")
+    return tx.where(in_year(F.col("order_date"), year)).join(
+        markets.select("market_code", "market_name", "zone"), "market_code")
 
 
 def market_share(tx: DataFrame, markets: DataFrame, year: int) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions.cleaning import is_blank, normalized_currency, space_trimmed
 from salescope.functions.dates import month_name
-from salescope.functions.joins import has_at_most, join_dimension
 from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, MONEY,
                                SALES_COLUMNS)
 
@@ -14,9 +13,6 @@ from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, M
 RULE_NAMES = ("missing_customer", "missing_product", "missing_market", "missing_date",
               "bad_quantity", "bad_amount", "missing_currency")
 
-# A rate table up to this many rows is broadcast for the as-of lookup.
-MAX_BROADCAST_RATES = 100_000
-
 
 def rule_checks(currency: Column = None) -> list:
     """(rule name, failing predicate) pairs. `currency` defaults to the normalised currency."""
@@ -77,8 +73,7 @@ def rate_periods(rates: DataFrame) -> DataFrame:
             .withColumn("valid_to", F.lead("valid_from").over(by_currency)))
 
 
-def with_rupee_amount(sales: DataFrame, rates: DataFrame,
-                      max_broadcast_rates: int = MAX_BROADCAST_RATES) -> DataFrame:
+def with_rupee_amount(sales: DataFrame, rates: DataFrame) -> DataFrame:
     """Add sales_amount_inr = sales_amount x the rate of the row's (already normalised) currency
     with the latest valid_from on or before order_date, rounded half up to 2 decimals. Rows
     without a rate keep a NULL amount."""
@@ -88,22 +83,7 @@ def with_rupee_amount(sales: DataFrame, rates: DataFrame,
     in_force = ((F.col("currency") == F.col("_fx_currency"))
                 & (F.col("order_date") >= F.col("_fx_from"))
                 & (F.col("_fx_to").isNull() | (F.col("order_date") < F.col("_fx_to"))))
-    if has_at_most(periods, max_broadcast_rates):
-        joined = sales.join(F.broadcast(periods), in_force, "left")
-    else:
-        # A large rate table: expand each period to the months it covers and equi-join on
-        # (currency, month), so the range test only runs within one month's candidates.
-        last_day = sales.agg(F.max("order_date").alias("_fx_last"))
-        first_month = F.trunc("_fx_from", "month")
-        end = F.coalesce(F.date_sub("_fx_to", 1), F.col("_fx_last"), F.col("_fx_from"))
-        months = (periods.crossJoin(F.broadcast(last_day))
-                  .withColumn("_fx_month", F.explode(F.sequence(
-                      first_month, F.greatest(first_month, F.trunc(end, "month")),
-                      F.expr("interval 1 month"))))
-                  .drop("_fx_last"))
-        joined = (sales.withColumn("_sale_month", F.trunc("order_date", "month"))
-                  .join(months, in_force & (F.col("_sale_month") == F.col("_fx_month")), "left")
-                  .drop("_sale_month", "_fx_month"))
+    joined = sales.join(periods, in_force, "left")
     inr = F.round(F.col("sales_amount") * F.col("_fx_rate"), 2).cast(MONEY)
     return joined.withColumn("sales_amount_inr", inr).drop(
         "_fx_currency", "_fx_from", "_fx_to", "_fx_rate")
@@ -194,14 +174,13 @@ def build_sales_star(clean: DataFrame, customers: DataFrame = None, products: Da
     Dimensions left out are not joined, and their attribute columns are NULL-free absent."""
     star = clean
     if customers is not None:
-        star = join_dimension(star, customers.select("customer_code", "customer_name"),
-                              "customer_code")
+        star = star.join(customers.select("customer_code", "customer_name"), "customer_code",
+                         "left")
     if products is not None:
-        star = join_dimension(star, products.select("product_code", "product_type"),
-                              "product_code")
+        star = star.join(products.select("product_code", "product_type"), "product_code", "left")
     if markets is not None:
-        star = join_dimension(star, markets.select("market_code", "market_name", "zone"),
-                              "market_code")
+        star = star.join(markets.select("market_code", "market_name", "zone"), "market_code",
+                         "left")
     star = with_date_parts(star)
     wanted = list(CLEAN_COLUMNS)
     wanted += [c for c, dim in (("customer_name", customers), ("product_type", products),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.joins import join_dimension, small_side
 from salescope.functions.numeric import half_up_percent, mean
 from salescope.functions.ranking import rank_descending
 from salescope.schemas import MONEY_SUM
@@ -21,8 +20,8 @@ def product_performance(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("sales_qty").alias("total_quantity"),
         F.sum("sales_amount").cast(MONEY_SUM).alias("total_revenue"),
         mean(unit_price).alias("avg_unit_price"))
-    labelled = join_dimension(per_product, products.select("product_code", "product_type"),
-                              "product_code")
+    labelled = per_product.join(products.select("product_code", "product_type"), "product_code",
+                                "left")
     ranked = rank_descending(labelled, "total_revenue", "product_code", rank="revenue_rank")
     return ranked.select("product_code", "product_type", "unique_customers", "unique_markets",
                          "total_quantity", "total_revenue", "avg_unit_price", "revenue_rank")
@@ -39,7 +38,7 @@ def orphan_product_audit(tx: DataFrame, products: DataFrame) -> DataFrame:
         F.max("order_date").alias("_last"))
     usable = products.where(F.col("product_type").isNotNull() & (F.col("product_code") != "")) \
         .select("product_code")
-    affected = per_code.join(small_side(usable), "product_code", "left_anti")
+    affected = per_code.join(usable, "product_code", "left_anti")
     return affected.agg(
         F.lit("Blank Products").alias("issue"),
         F.count("product_code").alias("affected_products"),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.cleaning import is_blank, space_trimmed
-from salescope.functions.joins import small_side
 from salescope.functions.numeric import mean, ratio
 from salescope.schemas import BUSINESS_KEY, MONEY_SUM
 
@@ -83,7 +82,7 @@ def reference_integrity_report(tx: DataFrame, customers: DataFrame, products: Da
         per_code = tx.groupBy(code).agg(F.count(F.lit(1)).alias("n"),
                                        F.sum("sales_amount").alias("revenue"))
         known = master.select(code).withColumn("_known", F.lit(True))
-        looked_up = per_code.join(small_side(known), code, "left")
+        looked_up = per_code.join(known, code, "left")
         blank = is_blank(F.col(code))
         unknown = ~blank & F.col("_known").isNull()
         return looked_up.agg(

@@ -1,5 +1,6 @@
 """Report jobs over a folder of raw tables. Each takes (spark, data_dir, ...) and returns a
-lazily planned DataFrame; nothing is computed until the caller acts on it.
+DataFrame. Customer and product rankings compute their input once when they are built; all else is
+computed when the caller acts on the result.
 
 Analyses of the raw fact read it as given. Measures and dashboard datasets read the clean star:
 clean sales with only the dimension attributes each result needs, since every dimension join

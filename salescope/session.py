@@ -13,6 +13,11 @@ import math
 from pyspark.sql import SparkSession
 
 TARGET_PARTITION_MB = 256
+# Beyond this many tasks a stage, partitions grow instead: what the driver tracks for a shuffle
+# grows with its map tasks times its partitions.
+MAX_TASKS = 50_000
+# Dimensions up to this size, by Spark's own estimate, are broadcast; larger ones are shuffled.
+BROADCAST_BYTES = 64 << 20
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -27,14 +32,16 @@ def scale_settings(total_input_bytes: int, cores: int,
                    target_partition_mb: int = TARGET_PARTITION_MB) -> dict:
     """Spark settings for a job reading `total_input_bytes` on `cores` task slots. Shuffles
     start with enough partitions for the input (at least two waves of the cores) and adaptive
-    execution merges them down to the target size at run time."""
-    target = target_partition_mb * 1024 * 1024
-    partitions = max(2 * cores, math.ceil(4 * total_input_bytes / target))
+    execution merges them down to the target size at run time. Inputs of more than MAX_TASKS
+    targets get larger partitions, not more."""
+    target = max(target_partition_mb * 1024 * 1024, math.ceil(total_input_bytes / MAX_TASKS))
+    partitions = max(2 * cores, math.ceil(total_input_bytes / target))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target),
         "spark.sql.streaming.stateStore.providerClass":

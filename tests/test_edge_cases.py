@@ -76,7 +76,7 @@ def test_currency_cleaning(spark):
     assert converted[D(2020, 1, 5)]["sales_amount_inr"] is None
 
 
-def test_rate_in_force_and_large_rate_path(spark):
+def test_rate_in_force_with_and_without_broadcast(spark):
     fx = rates(spark, [("USD", D(2020, 1, 1), "70"), ("USD", D(2020, 2, 1), "71.005")])
     tx = txn(spark, [("C1", "P1", "M1", D(2019, 12, 31), 1, 1, "USD"),
                      ("C1", "P1", "M1", D(2020, 1, 31), 1, 1, "USD"),
@@ -84,9 +84,8 @@ def test_rate_in_force_and_large_rate_path(spark):
                      ("C1", "P1", "M1", D(2021, 6, 1), 1, 1, "USD")])
     want = {D(2019, 12, 31): None, D(2020, 1, 31): Decimal("70.00"),
             D(2020, 2, 1): Decimal("71.01"), D(2021, 6, 1): Decimal("71.01")}
-    small = prepare.with_rupee_amount(tx, fx).collect()
-    large = prepare.with_rupee_amount(tx, fx, max_broadcast_rates=0).collect()
-    for rows in (small, large):
+    for own in (F.broadcast(fx), fx.hint("merge")):
+        rows = prepare.with_rupee_amount(tx, own).collect()
         assert {r["order_date"]: r["sales_amount_inr"] for r in rows} == want
 
 

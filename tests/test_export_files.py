@@ -71,7 +71,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, small_splits):
 
 def test_lines_without_broadcast(spark, tmp_path, small_splits):
     write_files(tmp_path / "in", FILES)
-    df = read_export_files(spark, str(tmp_path / "in"), max_broadcast_splits=1)
+    df = read_export_files(spark, str(tmp_path / "in"), max_broadcast_bytes=1)
     assert sorted(tuple(r) for r in df.collect()) == expected_lines(FILES)
 
 
