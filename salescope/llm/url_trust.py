@@ -1,9 +1,11 @@
 """URL filtering by rules and, where no rule speaks, by trust that spreads over host links.
 
 Rules allow or block a host with its subdomains, or a path on it. Hosts that rules allow pass trust
-along their links; hosts that rules block pass distrust backwards, to those that link to them. Both
-are personalised PageRank over distinct host pairs, computed together with joins and sums. A host is
-blocked when its distrust reaches a threshold and exceeds its trust.
+along their links; hosts that rules block pass distrust backwards, to those that link to them. A
+host takes the mean over its links, so a score says which share of them is good or bad, however many
+other hosts link to the same places. Both are damped random walks that end where a rule speaks,
+computed together over distinct host pairs with joins and sums. A host is blocked when its distrust
+reaches a threshold and exceeds its trust.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from salescope.llm.rows import cut, look_up, numbered
 DAMPING = 0.85
 MAX_ROUNDS = 30
 TOLERANCE = 1e-4
-# Share of what a fully blocked host gets from its own rule that makes any host blocked.
+# Distrust that makes a host blocked; a host that rules block entirely has 1.
 DISTRUST_THRESHOLD = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,16 +46,19 @@ def longest_rule(host, path, rules: dict[str, str]):
 
 
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Trust and distrust of every host they reach.
+    """Trust and distrust, from 0 to 1, of every host they reach.
 
-    edges: distinct (source, target). seeds: (host, trust, distrust) from 0 to 1. Returns host,
-    trust, distrust, in units of what a full seed gives itself.
+    edges: distinct (source, target). seeds: (host, trust, distrust), the shares of a host that
+    rules allow and block; links speak only for the rest of it.
     """
     def weighted(start: str, end: str, kind: str) -> DataFrame:
-        degree = edges.groupBy(start).agg(F.count("*").alias("degree"))
-        return edges.join(degree, start).select(
-            F.col(start).alias("host"), F.col(end).alias("to"), F.lit(kind).alias("kind"),
-            (DAMPING / F.col("degree")).alias("weight"))
+        judged = F.coalesce(F.col("trust") + F.col("distrust"), F.lit(0.0))
+        weights = (edges.groupBy(F.col(end).alias("host")).agg(F.count("*").alias("degree"))
+                   .join(seeds, "host", "left")
+                   .select(F.col("host").alias(end),
+                           (DAMPING * (1 - judged) / F.col("degree")).alias("weight")))
+        return edges.join(weights.filter("weight > 0"), end).select(
+            F.col(start).alias("host"), F.col(end).alias("to"), F.lit(kind).alias("kind"), "weight")
 
     flows = cut(weighted("source", "target", "trust")
                 .unionByName(weighted("target", "source", "distrust")))

@@ -119,6 +119,26 @@ def test_url_verdicts(spark):
         10: ("bad.net", "/", "net/", "block"), 11: ("net", "", None, "allow")}
 
 
+def judged_hosts(spark, links):
+    """Verdict by host for pages made up for the test, one per host, with links to other hosts."""
+    rows = [(n, f"http://{host}/", "".join(f'<a href="http://{to}">' for to in targets))
+            for n, (host, targets) in enumerate(links.items())]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.host: r.verdict for r in url_trust.judge_urls(table, RULES).collect()}
+
+
+def test_distrust_does_not_thin_out_with_linkers(spark):
+    """All that link only to a blocked host are blocked, however many; one bad link among many,
+    even to a blocked host that hardly anyone else links to, blocks nobody."""
+    bad = {f"linker{n}.com": ["bad.net/"] for n in range(40)}
+    popular = [f"popular{n}.com" for n in range(10)]
+    clean = {f"clean{n}.com": popular for n in range(10)} | {"mostly.com": [*popular, "rare.net/"]}
+    # Blocked hosts that link to each other add nothing to what they pass on.
+    blocked = {"bad.net": ["rare.net/"], "rare.net": ["bad.net/"]}
+    found = judged_hosts(spark, bad | clean | blocked | {host: [] for host in popular})
+    assert {host for host, verdict in found.items() if verdict == "block"} == {*bad, *blocked}
+
+
 def test_mixing_reaches_targets(spark):
     """Invented good and poor texts, half of them labelled."""
     rng = np.random.default_rng(4)
