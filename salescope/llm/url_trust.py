@@ -1,8 +1,8 @@
 """URL filtering by rules and, where no rule speaks, by trust that spreads over host links.
 
 Rules allow or block a host with its subdomains, or a path on it. Hosts that rules allow pass trust
-along their links; hosts that rules block pass distrust backwards, to those that link to them. A
-host takes the mean over its links, so a score says which share of them is good or bad, however many
+along their links; hosts that rules block pass distrust backwards, to those that link to them. Rules
+also judge the url that a link names, so a blocked host needs no page of its own to count. A host takes the mean over its links, so a score says which share of them is good or bad, however many
 other hosts link to the same places. Both are damped random walks that end where a rule speaks,
 computed together over distinct host pairs with joins and sums. A host is blocked when its distrust
 reaches a threshold and exceeds its trust.
@@ -21,7 +21,7 @@ DISTRUST_THRESHOLD = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+_LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s>]+[^?#"'\s>]*)"""
 
 
 def url_host(url):
@@ -48,23 +48,31 @@ def longest_rule(host, path, rules: dict[str, str]):
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Trust and distrust, from 0 to 1, of every host they reach.
 
-    edges: distinct (source, target). seeds: (host, trust, distrust), the shares of a host that
-    rules allow and block; links speak only for the rest of it.
+    edges: one row per (source, target) with the shares `allowed` and `blocked` of its links that
+    rules judge; the target's distrust speaks only for the others. seeds: (host, trust, distrust),
+    the shares of a host that rules allow and block; links speak only for the rest of it.
     """
-    def weighted(start: str, end: str, kind: str) -> DataFrame:
+    def weighted(start: str, end: str) -> DataFrame:
         judged = F.coalesce(F.col("trust") + F.col("distrust"), F.lit(0.0))
         weights = (edges.groupBy(F.col(end).alias("host")).agg(F.count("*").alias("degree"))
                    .join(seeds, "host", "left")
                    .select(F.col("host").alias(end),
                            (DAMPING * (1 - judged) / F.col("degree")).alias("weight")))
         return edges.join(weights.filter("weight > 0"), end).select(
-            F.col(start).alias("host"), F.col(end).alias("to"), F.lit(kind).alias("kind"), "weight")
-
-    flows = cut(weighted("source", "target", "trust")
-                .unionByName(weighted("target", "source", "distrust")))
+            F.col(start).alias("host"), F.col(end).alias("to"), "weight", "allowed", "blocked")
+
+    forward = weighted("source", "target").select("host", "to", F.lit("trust").alias("kind"), "weight")
+    backward = cut(weighted("target", "source"))
+    flows = cut(forward.unionByName(backward.select(
+        "host", "to", F.lit("distrust").alias("kind"),
+        (F.col("weight") * (1 - F.col("allowed") - F.col("blocked"))).alias("weight"))
+        .filter("weight > 0")))
+    from_links = backward.filter("blocked > 0").groupBy(F.col("to").alias("host")).agg(
+        F.sum(F.col("weight") * F.col("blocked")).alias("score"))
     own = cut(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
-        .filter("score > 0"))
+        .filter("score > 0")
+        .unionByName(from_links.select("host", F.lit("distrust").alias("kind"), "score")))
     ranks = own
     for _ in range(MAX_ROUNDS):
         passed = flows.join(ranks, ["host", "kind"]).select(
@@ -95,16 +103,24 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
                     "page_id", "host", "path",
                     longest_rule(F.col("host"), F.col("path"), rules).alias("rule"))
     blocked = [rule for rule, verdict in rules.items() if verdict == "block"]
-    # Null (no rule) counts as neither; the mean over pages is the share that rules judge so.
-    judged = F.when(F.col("rule").isNull(), F.lit(None)).otherwise(F.col("rule").isin(blocked))
-    hosts = cut(rows.groupBy("host").agg(
-        F.avg(F.when(~judged, 1.0).otherwise(0.0)).alias("trust"),
-        F.avg(F.when(judged, 1.0).otherwise(0.0)).alias("distrust")))
+
+    def shares(good: str, bad: str) -> list:
+        """Of a group's urls, the shares that rules allow and block."""
+        is_blocked = F.col("rule").isin(blocked)
+        return [F.avg(F.when(F.col("rule").isNotNull() & fits, 1.0).otherwise(0.0)).alias(name)
+                for name, fits in ((good, ~is_blocked), (bad, is_blocked))]
+
+    hosts = cut(rows.groupBy("host").agg(*shares("trust", "distrust")))
+    link = F.concat(F.lit("http:"), F.col("link"))
+    # A link that names only a host leads to its root.
+    link_path = F.when(url_path(link) == "", "/").otherwise(url_path(link))
     edges = (pages.select(url_host(url).alias("source"),
                           F.explode(F.regexp_extract_all(F.col(html_col), F.lit(_LINK), F.lit(1)))
-                          .alias("target"))
-             .select("source", F.translate("target", _UPPER, _LOWER).alias("target"))
-             .filter("source != '' AND source != target").distinct())
+                          .alias("link"))
+             .select("source", url_host(link).alias("target"), link_path.alias("path"))
+             .filter("source != '' AND source != target")
+             .select("source", "target", longest_rule(F.col("target"), F.col("path"), rules).alias("rule"))
+             .groupBy("source", "target").agg(*shares("allowed", "blocked")))
     spread = propagate(cut(edges), hosts.filter("host != ''"))
     scored = hosts.select("host").join(spread, "host", "left").fillna(0.0, ["trust", "distrust"])
     own = F.when((F.col("distrust") >= DISTRUST_THRESHOLD) & (F.col("distrust") > F.col("trust")),

@@ -139,6 +139,15 @@ def test_distrust_does_not_thin_out_with_linkers(spark):
     assert {host for host, verdict in found.items() if verdict == "block"} == {*bad, *blocked}
 
 
+def test_links_to_blocked_places_without_pages(spark):
+    """Rules judge the urls that links name, whether or not their hosts have pages."""
+    found = judged_hosts(spark, {
+        "a.com": ["bad.net"], "b.com": ["bad.net/x?q", "worse.net/"], "c.com": ["a.com/"],
+        "d.com": ["example.com/de/1"], "e.com": ["example.com/en/1"], "example.com": [],
+        "f.com": ["x.example.net/en/1"], "g.com": ["bad.net/", "h.com/", "i.com/"]})
+    assert {host for host, verdict in found.items() if verdict == "block"} == {"a.com", "b.com", "c.com", "d.com"}
+
+
 def test_mixing_reaches_targets(spark):
     """Invented good and poor texts, half of them labelled."""
     rng = np.random.default_rng(4)
