@@ -33,9 +33,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document: doc_id, lang, source, token_ids."""
+    """The token ids of every document, and a digest of the text decoded from them by which they
+    can be checked: doc_id, lang, source, token_ids, decoded_sha256."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.with_token_ids(docs, ranks).select("doc_id", "lang", "source", "token_ids")
+    return byte_bpe.with_token_ids(docs, ranks).select("doc_id", "lang", "source", "token_ids",
+                                                       "decoded_sha256")
 
 
 STAGES = [

@@ -184,6 +184,13 @@ class Codec:
             yield reader.decode(b"".join(map(token, ids[start:start + chunk].tolist())))
         yield reader.decode(b"", final=True)
 
+    def decoded_sha256(self, ids: np.ndarray) -> str:
+        """Digest of the text of the ids in UTF-8, without holding the text."""
+        decoded = hashlib.sha256()
+        for part in self.decode_stream(ids):
+            decoded.update(part.encode())
+        return decoded.hexdigest()
+
 
 _codecs: dict[bytes, Codec] = {}
 
@@ -198,17 +205,21 @@ def _codec(rank_file: bytes) -> Codec:
 
 
 def with_token_ids(documents: DataFrame, rank_file: bytes, text_col: str = "text",
-                   ids_col: str = "token_ids") -> DataFrame:
-    """`documents` with the ids of each whole text (null: none) as an array of int. A column
-    already called `ids_col` is replaced."""
+                   ids_col: str = "token_ids", digest_col: str = "decoded_sha256") -> DataFrame:
+    """`documents` with the ids of each whole text (null: none) as an array of int, and the SHA-256
+    of the text decoded from them, which equals that of the text in UTF-8. Columns already called
+    `ids_col` or `digest_col` are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, digest string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(shared.value)
-        return pd.Series([codec.encode(text) for text in texts], dtype=object)
+        ids = [codec.encode(text) for text in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "digest": pd.Series(map(codec.decoded_sha256, ids), dtype=object)})
 
-    return documents.withColumn(ids_col, encode(F.coalesce(F.col(text_col), F.lit(""))))
+    encoded = encode(F.coalesce(F.col(text_col), F.lit("")))
+    return documents.withColumns({ids_col: encoded["ids"], digest_col: encoded["digest"]})
 
 
 def round_trip(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id",
@@ -226,11 +237,8 @@ def round_trip(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id",
         codec, found = _codec(shared.value), []
         for text in texts:
             ids = codec.encode(text)
-            decoded = hashlib.sha256()
-            for part in codec.decode_stream(ids):
-                decoded.update(part.encode())
             listed = ",".join(map(codec.decimals.__getitem__, ids.tolist())).encode()
-            found.append((len(ids), hashlib.sha256(listed).hexdigest(), decoded.hexdigest()))
+            found.append((len(ids), hashlib.sha256(listed).hexdigest(), codec.decoded_sha256(ids)))
         return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     result = documents.select(F.col(id_col).alias("doc_id"),
