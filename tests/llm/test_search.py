@@ -182,6 +182,14 @@ def test_model_scores(documents, corpus, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_bigrams_with_similar_keys_stay_apart(spark):
+    """The keys of (w4742, w2415) and (w921, w2734) differ in their last 16 bits only."""
+    table = spark.createDataFrame([(1, False, "w4742 w2415 w921 w2734")],
+                                  "doc_id long, held_out boolean, text string")
+    chunk = interpolated_lm._Chunk(interpolated_lm._chunks(table).first().asDict())
+    assert len(chunk.bigrams) == 5
+
+
 def test_empty_tables(spark, no_documents):
     labels = spark.createDataFrame([], "doc_id long, domain string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
