@@ -77,8 +77,8 @@ def top_k_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     """For each row where `is_query` holds, the k other rows with the largest integer inner product:
     query_id, rank (from 1), vec_id, score. Components x become floor(scale * x).
 
-    Rows without an id, a vector, or with a null or non-finite component take no part. Equal scores
-    go to the smaller id. Queries and candidates meet in blocks of fixed size, so no task depends
+    Rows without an id, a vector, or with a null or non-finite component take no part. Of rows that
+    share an id one counts, that with the smallest vector. Equal scores go to the smaller id. Queries and candidates meet in blocks of fixed size, so no task depends
     on how many vectors there are or how many are alike.
     """
     spark = vectors.sparkSession
@@ -101,8 +101,8 @@ def top_k_inner_product(vectors: DataFrame, is_query, k: int = 20, scale: int =
     shared = spark.sparkContext.broadcast(pivots)
 
     def dealt(side: DataFrame, own: int, others: int, own_name: str, other_name: str) -> DataFrame:
-        """Each row with its own block and, once for each, the blocks of the other side."""
-        return side.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(own)).alias(own_name),
+        """Each id with its own block and, once for each, the blocks of the other side."""
+        return side.groupBy("id").agg(F.min("v").alias("v")).select("id", "v", F.pmod(F.xxhash64("id"), F.lit(own)).alias(own_name),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
                            .alias(other_name))
 

@@ -35,6 +35,17 @@ def test_top_k_equals_brute_force(spark, monkeypatch, large):
         assert got == [(n, i, -s) for n, (s, i) in enumerate(scored, 1)]
 
 
+def test_repeated_vectors_count_once(spark):
+    """Made-up vectors; some queries and candidates occur twice, one with a larger vector too."""
+    rng = np.random.default_rng(6)
+    rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(60)]
+    repeated = [rows[0], rows[20], rows[7], rows[8], rows[8], (9, [rows[9][1][0] + 1, 0.0, 0.0, 0.0])]
+    once, twice = (sorted(pivot_search.top_k_inner_product(
+        spark.createDataFrame(table, "vec_id long, embedding array<double>"),
+        F.col("vec_id") % 20 == 0).collect()) for table in (rows, rows + repeated))
+    assert len(once) == 60 and twice == once
+
+
 def test_languages_of_held_out_documents(spark, documents, corpus):
     labelled = documents.filter("doc_id % 4 != 2")
     found = language_mix.identify_languages(documents, labelled).collect()
