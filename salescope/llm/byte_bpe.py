@@ -16,6 +16,7 @@ from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -211,12 +212,17 @@ def with_token_ids(documents: DataFrame, rank_file: bytes, text_col: str = "text
     `ids_col` or `digest_col` are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
-    @F.pandas_udf("ids array<int>, digest string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        codec = _codec(shared.value)
-        ids = [codec.encode(text) for text in texts]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                             "digest": pd.Series(map(codec.decoded_sha256, ids), dtype=object)})
+    # Arrow holds the ids in 4 bytes each; as Python objects those of one batch would fill a worker.
+    @F.arrow_udf("ids array<int>, digest string")
+    def encode(texts: pa.Array) -> pa.Array:
+        codec, ids, digests = _codec(shared.value), [np.empty(0, np.int32)], []
+        for text in texts:
+            ids.append(codec.encode(text.as_py()))
+            digests.append(codec.decoded_sha256(ids[-1]))
+        bounds = pa.array(np.cumsum([len(own) for own in ids]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids))),
+             pa.array(digests, pa.string())], names=["ids", "digest"])
 
     encoded = encode(F.coalesce(F.col(text_col), F.lit("")))
     return documents.withColumns({ids_col: encoded["ids"], digest_col: encoded["digest"]})
