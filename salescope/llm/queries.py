@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import (byte_bpe, exact_dedup, interpolated_lm, language_mix, pivot_search,
-                           sharding, simhash, soft_mixing, token_blocks, url_trust)
+from salescope.llm import (byte_bpe, exact_dedup, interpolated_lm, language_mix, main_text,
+                           merkle_manifest, pivot_search, sharding, simhash, soft_mixing,
+                           token_blocks, url_trust, whitening)
 from salescope.sources.storage import run_folder
 
 SHARDS = 8
@@ -103,3 +104,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language_mix.identify_languages(documents, documents.filter(_id_remainder(4) != 2))
     return found.select("doc_id", F.coalesce(_id_remainder(4) == 2, F.lit(False)).alias("held_out"),
                         "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model of page layouts learned from the labelled examples."""
+    model = main_text.learn_layouts(main_text.example_pages(spark))
+    return main_text.extract_text(_table(spark, data_dir, "pages"), model).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, and a trial of its proofs: half of the documents lose their line
+    breaks after it was made, and every document is checked against the root."""
+    altered = F.when(_id_remainder(2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    manifest = merkle_manifest.merkle_manifest(
+        _table(spark, data_dir, "documents"), DOCUMENT_FIELDS,
+        carried={"found_leaf": merkle_manifest.row_digest(*DOCUMENT_FIELDS[:-1], altered)})
+    siblings = F.transform("path", lambda step: F.concat(step["left"], step["right"]))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("found_leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in the four leading principal components, scaled to variance 1."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
