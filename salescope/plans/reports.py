@@ -8,9 +8,12 @@ is many-to-one and therefore never changes the rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescope.operators import (approx, customers, dashboard, markets, measures, prepare,
-                                 products, profile, trends)
+from salescope.operators import (activity, approx, companies, customers, dashboard, forecast,
+                                 markets, measures, periods, prepare, products, profile, revisions,
+                                 trends)
+from salescope.sources.storage import run_folder, write_table
 from salescope.sources.tables import SalesTables
 
 # Reporting period of the sales extract: its last year, and its last order day as "today".
@@ -310,3 +313,44 @@ def approx_active_customers_by_month(spark, data_dir):
 
 def approx_amount_quantiles(spark, data_dir):
     return approx.approx_amount_quantiles(clean_fact(_tables(spark, data_dir)))
+
+
+# Changes over time: against the year before, after late loads, and ahead.
+
+def period_vs_last_year(spark, data_dir, start_date="2020-01-15", end_date="2020-03-10"):
+    return periods.period_vs_last_year(lean_star(_tables(spark, data_dir), markets_dim=True), start_date, end_date)
+
+
+def revenue_change_drivers(spark, data_dir, start_date="2020-01-01", end_date="2020-06-30"):
+    return periods.revenue_change_drivers(clean_fact(_tables(spark, data_dir)), start_date, end_date)
+
+
+def revenue_revisions(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return revisions.revenue_revisions(t.txn_raw, t.rates)
+
+
+def consolidate_customers(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return companies.consolidate_customers(clean_fact(t), t.customers)
+
+
+def rolling_active_customers(spark, data_dir):
+    return activity.rolling_active_customers(_tables(spark, data_dir).txn_raw)
+
+
+def decline_onset(spark, data_dir, first_month="2018-01-01", last_month="2020-06-01", min_share=0.5):
+    return activity.decline_onset(clean_fact(_tables(spark, data_dir)), first_month, last_month, min_share)
+
+
+def forecast_market_revenue(spark, data_dir, first_month="2020-01-01", months=6, output=None):
+    """Write the forecasts, and their summed error beside that of two simple rules, to a fresh run
+    folder (`forecast` and `accuracy`); return the forecasts."""
+    output = output or run_folder(spark, "forecast_market_revenue")
+    # The clean fact is read for the history, the actual months and the rule of the year before.
+    clean = write_table(clean_fact(_tables(spark, data_dir)).groupBy(
+        "market_code", F.trunc("order_date", "month").alias("order_date")).agg(
+        F.sum("sales_amount_inr").alias("sales_amount_inr")), f"{output}/monthly")
+    found = write_table(forecast.forecast_market_revenue(clean, first_month, months), f"{output}/forecast")
+    write_table(forecast.forecast_accuracy(found, clean), f"{output}/accuracy")
+    return found
