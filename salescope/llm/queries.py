@@ -68,7 +68,7 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document should be seen so that languages reach their target shares."""
     documents = _table(spark, data_dir, "documents")
     return soft_mixing.mixing_rates(documents, labelled_languages(documents),
-                                    LANGUAGE_TARGETS).drop("_draw")
+                                    LANGUAGE_TARGETS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

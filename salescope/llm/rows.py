@@ -42,8 +42,7 @@ def only(documents: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     """The documents named by `kept` (columns of `id_key`), each once, with all their columns.
     Of rows that agree in id and text one stays."""
     wanted = kept.select("_id", "_text_key").distinct()
-    names = documents.columns
-    number, text_key = id_key(id_col, text_col)
-    keyed = documents.select("*", number, text_key)
-    return (keyed.join(wanted, ["_id", "_text_key"], "left_semi")
-            .dropDuplicates(["_id", "_text_key"]).select(*[f"`{name}`" for name in names]))
+    # In one column, the document's own columns can have any names.
+    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document")
+    return (documents.select(whole, *id_key(id_col, text_col)).join(wanted, ["_id", "_text_key"], "left_semi")
+            .dropDuplicates(["_id", "_text_key"]).select("document.*"))

@@ -2,13 +2,17 @@
 
 A document may belong to several domains in part. A classifier learned from a labelled table gives
 each document its domain probabilities. Then every document gets a rate, how often it should be seen
-in training, such that the expected tokens of each domain match the targets: projected-gradient
-least squares over all documents at once, where each round needs one sum per domain.
+in training, such that the expected tokens of each domain match the targets. A document is seen once
+and what is fitted is how often it is repeated, which can't be negative: projected-gradient least
+squares over all documents at once, where each round needs one sum per domain. So scarce domains are
+raised, and no document is dropped, however far the targets are from the natural shares.
 """
 
 import json
+import logging
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +23,10 @@ BUCKETS = 1 << 13
 LABELLED_ROWS = 20_000
 # Word evidence counts from this many standard errors on.
 CLEAR_ERRORS = 3
-MAX_ROUNDS = 60
-# Rates stay at least this far above 0 while they are fitted, so scaling can keep every document.
-LEAST_RATE = 0.2
+# Shares count as reached within this distance.
 TOLERANCE = 1e-3
+# Targets count as out of reach when this many steps in a row bring the shares no nearer.
+PATIENCE = 12
 
 
 def _word_codes(text_col: str):
@@ -91,73 +95,108 @@ def with_membership(documents: DataFrame, model, *columns, text_col: str = "text
 
 
 def _rate(steps: list[list[float]]):
-    """A document's rate after the given gradient steps: from 1, moved by its membership in each
-    domain and held at LEAST_RATE or more."""
+    """A document's rate after the given gradient steps: 1 and its repeats, which start from 0, are moved
+    by its membership in each domain and never fall below 0."""
     if not steps:
         return F.lit(1.0)
 
-    def moved(rate, step):
+    def moved(repeats, step):
         change = F.aggregate(F.zip_with("membership", step, lambda p, g: p * g), F.lit(0.0),
                              lambda s, x: s + x)
-        return F.greatest(F.lit(LEAST_RATE), rate - change)
+        return F.greatest(F.lit(0.0), repeats + change)
+
+    return 1 + F.aggregate(_literal(steps, "array<array<double>>"), F.lit(0.0), moved)
+
+
+def domain_tokens(members: DataFrame, rate, domains: int) -> tuple[np.ndarray, np.ndarray]:
+    """The expected tokens of each domain when documents are seen as often as their rates say, and how
+    strongly they answer to a step: the products of memberships, summed over the tokens of documents
+    that are repeated at all. One pass, one row."""
+    share = [F.get("membership", F.lit(k)) for k in range(domains)]
+    rated = members.withColumn("rate", rate)
+    repeated = F.when(F.col("rate") > 1, F.col("tokens")).otherwise(0)
+    row = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * own) for own in share],
+                    *[F.sum(repeated * one * other) for one in share for other in share]).first()
+    sums = np.array([float(value or 0) for value in row])
+    return sums[:domains], sums[domains:].reshape(domains, domains)
+
+
+def fit_rates(members: DataFrame, targets: list[float]) -> list[list[float]]:
+    """The gradient steps that bring the domains of `members` (tokens, membership) to their targets,
+    which sum to 1. Steps end when the shares are reached, or can't be brought nearer: then the nearest
+    ones stay, and a warning names the distance. Domains with a target of 0 aren't raised."""
+    goal = np.array(targets)
+    wanted = np.maximum(goal, 1e-12)
+    # At a rate of 2 for all, the same pass says how all documents answer.
+    doubled, everyone = domain_tokens(members, F.lit(2.0), len(goal))
+    reached, answer = doubled / 2, everyone
+    steps, nearest, best, total, before = [], [], math.inf, 0.0, None
+    while reached.sum():
+        off = float(np.abs(reached / reached.sum() - goal).max())
+        if off < 0.99 * best:
+            best, nearest = off, list(steps)
+        if off <= TOLERANCE or len(steps) >= len(nearest) + PATIENCE:
+            break
+        # As nothing is dropped, the whole must be so large that no domain exceeds its share of it. What
+        # is repeated brings some tokens of that domain along, so the last two totals show how far to go.
+        fullest = int(np.argmax(np.where(goal > 0, (reached - goal * total) / wanted, -np.inf)))
+        needed = reached[fullest] / wanted[fullest]
+        if before and before[0] == fullest and total > before[2]:
+            slope = (reached[fullest] - before[1]) / (total - before[2])
+            if 0 < slope < 0.98 * wanted[fullest]:
+                needed = (reached[fullest] - slope * total) / (wanted[fullest] - slope)
+        before = (fullest, reached[fullest], total) if steps else None
+        total = max(total, min(needed, 8 * total) if total else needed)
+        steps.append((np.linalg.pinv(answer) @ (goal * total - reached)).tolist())
+        reached, answer = domain_tokens(members, _rate(steps), len(goal))
+        answer = answer + 1e-3 * everyone
+    if TOLERANCE < best < math.inf:
+        logging.getLogger(__name__).warning("targets are out of reach: the nearest shares are off by up to %.3f", best)
+    return nearest
+
+
+def _plan(documents: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str, text_col: str,
+          domain_col: str, *columns) -> tuple[DataFrame, object]:
+    """Members of every document with the given columns, and their rate as an expression."""
+    labelled = {row[0] for row in labels.filter(F.col(domain_col).isin(list(targets)))
+                .select(domain_col).distinct().collect()}
+    domains = [domain for domain in targets if domain in labelled] or list(targets)[:1]
+    model = learn_domains(documents, labels, domains, id_col, text_col, domain_col)
+    # Only numbers are kept for the fit.
+    members = cut(with_membership(documents, model, text_col=text_col))
+    whole = sum(targets[domain] for domain in domains) or 1.0
+    steps = fit_rates(members, [targets[domain] / whole for domain in domains])
+    draw = F.xxhash64(F.col(id_col), F.col(text_col)).alias("draw")
+    return with_membership(documents, model, draw, *columns, text_col=text_col), _rate(steps)
 
-    return F.aggregate(_literal(steps, "array<array<double>>"), F.lit(1.0), moved)
 
-
-def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
-    """`members` (tokens, membership) with a `rate` of 1 or more for each document.
-
-    Expected domain shares after weighting by the rates match the targets (which sum to 1) as nearly
-    as such rates can. Rates are scaled so that the smallest is 1: scarce domains are repeated and
-    no document is dropped.
-    """
-    tokens = [F.sum(F.col("tokens") * F.get("membership", F.lit(k))) for k in range(len(targets))]
-    natural = [x or 0.0 for x in members.agg(*tokens).first()]
-    total = sum(natural)
-    steps, shares = [], [x / total for x in natural] if total else []
-    for _ in range(MAX_ROUNDS if total else 0):
-        off = [share - target for share, target in zip(shares, targets)]
-        if max(map(abs, off)) <= TOLERANCE:
-            break
-        # Dividing by the natural share makes one step right for small and large domains alike.
-        steps.append([x * total / n if n else 0.0 for x, n in zip(off, natural)])
-        rated = [F.sum(F.col("tokens") * F.col("rate") * F.get("membership", F.lit(k)))
-                 for k in range(len(targets))]
-        shares = [(x or 0.0) / total for x in members.withColumn("rate", _rate(steps)).agg(*rated).first()]
-    least = members.agg(F.min(_rate(steps))).first()[0] or 1.0
-    return members.withColumn("rate", _rate(steps) / F.lit(least))
+def _copies(rate):
+    """The rate rounded up or down by the document's draw."""
+    return F.floor(F.round(rate, 6) + F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)).cast("int")
 
 
 def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, float],
                  id_col: str = "doc_id", text_col: str = "text",
                  domain_col: str = "domain") -> DataFrame:
     """One row per document: doc_id, tokens, membership (a probability for each domain of
-    `targets` that is labelled at all, in that order; the others can't be told and are left out), rate, and copies: the rate rounded up or down by a hash of id and
-    text, so that the copies of many documents add up to their rates.
+    `targets` that is labelled at all, in that order; the others can't be told and are left out), rate
+    (1 or more), and copies: the rate rounded up or down by a hash of id and text, so that the copies of
+    many documents add up to their rates.
 
     Texts that are null or without words have the domains' prior membership and no tokens. Without
-    labels all documents are equal and keep rate 1. Repeated rows get equal results.
+    labels all documents are equal and keep rate 1. Repeated rows get equal results. Targets that no
+    rates can reach are approached as far as possible, with a warning.
     """
-    labelled = {row[0] for row in labels.filter(F.col(domain_col).isin(list(targets)))
-                .select(domain_col).distinct().collect()}
-    domains = [domain for domain in targets if domain in labelled] or list(targets)[:1]
-    model = learn_domains(documents, labels, domains, id_col, text_col, domain_col)
-    members = cut(with_membership(
-        documents, model, F.col(id_col).alias("doc_id"),
-        F.xxhash64(F.col(id_col), F.col(text_col)).alias("_draw"), text_col=text_col))
-    share = F.pmod("_draw", F.lit(1 << 30)) / float(1 << 30)
-    whole = sum(targets[domain] for domain in domains)
-    return fit_rates(members, [targets[domain] / whole for domain in domains]).select(
-        "doc_id", "tokens", "membership", "rate",
-        F.floor(F.round("rate", 6) + share).cast("int").alias("copies"), "_draw")
+    members, rate = _plan(documents, labels, targets, id_col, text_col, domain_col, F.col(id_col).alias("doc_id"))
+    return members.select("doc_id", "tokens", "membership", rate.alias("rate"), _copies(rate).alias("copies"))
 
 
 def mix_documents(documents: DataFrame, labels: DataFrame, targets: dict[str, float],
                   id_col: str = "doc_id", text_col: str = "text",
                   domain_col: str = "domain") -> DataFrame:
-    """Each document as often as its rate says, with all its columns."""
-    rates = mixing_rates(documents, labels, targets, id_col, text_col, domain_col).select(
-        "_draw", F.col("copies").alias("_copies")).filter("_copies > 0").distinct()
-    keyed = documents.withColumn("_draw", F.xxhash64(F.col(id_col), F.col(text_col)))
-    return (keyed.join(rates, "_draw").withColumn("_n", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*[f"`{name}`" for name in documents.columns]))
+    """Each document as often as its rate says, with all its columns, whatever their names. Rates follow
+    from the text alone, so documents stay in the tasks that read them."""
+    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document")
+    members, rate = _plan(documents, labels, targets, id_col, text_col, domain_col, whole)
+    return (members.select("document", F.explode(F.array_repeat(F.lit(0), _copies(rate))).alias("copy"))
+            .select("document.*"))

@@ -38,7 +38,8 @@ def documents(spark, corpus):
     """The rows over several partitions, with columns whose names the operators use themselves."""
     from pyspark.sql import functions as F
     return spark.createDataFrame(corpus, SCHEMA).repartition(5).withColumns(
-        {name: F.lit("own") for name in ("run", "row", "fp", "rate", "keeper", "component", "found")}).cache()
+        {name: F.lit("own") for name in ("run", "row", "fp", "rate", "keeper", "component", "found", "_id", "_text_key",
+                                   "_n", "_draw", "_copies", "document", "draw", "tokens", "membership", "_label_id")}).cache()
 
 
 @pytest.fixture(scope="session")

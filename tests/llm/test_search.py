@@ -175,6 +175,49 @@ def test_mixing_reaches_targets(spark):
     assert mixed.columns == table.columns and 2300 <= mixed.count() <= 2700 and mixed.distinct().count() == 1000
 
 
+def members(spark, rows):
+    return spark.createDataFrame(rows, "tokens long, membership array<double>")
+
+
+def fitted(frame, targets):
+    rate = soft_mixing._rate(soft_mixing.fit_rates(frame, targets))
+    reached, _ = soft_mixing.domain_tokens(frame, rate, len(targets))
+    return reached / reached.sum(), [row[0] for row in frame.select(rate).collect()]
+
+
+@pytest.mark.parametrize("sure", [1.0, 0.99, 0.9])
+def test_scarce_domains_reach_large_targets(spark, sure):
+    """Natural shares of 90 to 10 become 5 to 95."""
+    frame = members(spark, [(50, [sure, 1 - sure])] * 90 + [(50, [1 - sure, sure])] * 10)
+    target = 0.05 if sure > 0.95 else 0.12  # where documents count 10% elsewhere, no mix is purer than that
+    shares, rates = fitted(frame, [target, 1 - target])
+    assert abs(shares[0] - target) < 0.002 and min(rates) >= 1
+
+
+def test_unreachable_targets_are_reported(spark, caplog):
+    """No document is more than 60% of the second domain, so no mix is."""
+    shares, rates = fitted(members(spark, [(10, [0.9, 0.1])] * 20 + [(10, [0.4, 0.6])] * 20), [0.1, 0.9])
+    assert 0.5 < shares[1] <= 0.6 and min(rates) >= 1 and "out of reach" in caplog.text
+
+
+def test_rates_equal_a_plain_fit(spark):
+    """Three domains: repeats solve the least squares problem that numpy finds with the same totals."""
+    rng = np.random.default_rng(3)
+    rows = [(int(rng.integers(5, 90)), list(map(float, rng.dirichlet([0.2, 0.2, 0.2])))) for _ in range(300)]
+    targets = [0.5, 0.3, 0.2]
+    shares, rates = fitted(members(spark, rows), targets)
+    tokens, share = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    own = (tokens * np.array(rates)) @ share
+    assert np.allclose(shares, own / own.sum()) and np.allclose(shares, targets, atol=1.1e-3)
+    # Plain small steps with the same total find nonnegative repeats that explain the targets as well.
+    repeats = np.zeros(300)
+    for _ in range(20_000):
+        off = (tokens * (1 + repeats)) @ share - np.array(targets) * own.sum()
+        repeats = np.maximum(0, repeats - 0.2 * share @ (off / (tokens @ share)))
+    plain = (tokens * (1 + repeats)) @ share
+    assert np.allclose(plain / plain.sum(), shares, atol=1.1e-3)
+
+
 def test_model_scores(documents, corpus, monkeypatch):
     monkeypatch.setattr(interpolated_lm, "CHUNK_TOKENS", 700)
     monkeypatch.setattr(interpolated_lm, "RANGE_TOKENS", 2000)
