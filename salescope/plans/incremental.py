@@ -3,14 +3,16 @@
 The clean table is partitioned by order day. A batch of raw rows is validated and reduced to
 one row per business key, then merged with the stored rows of the days it touches: on a key
 clash the smallest normalised currency wins and its rupee amount is recomputed. The merged
-days are staged, then swapped in with a dynamic partition overwrite, and only then is the
-batch's last loaded_at recorded as the restart point. Loads mostly carry recent orders, so a
+days are staged under a name of their own, then swapped in with a dynamic partition overwrite and
+marked as merged, and only then is the batch's last loaded_at recorded as the restart point. A swap
+that was interrupted has no mark; the next merge finishes it before it reads the table. Loads mostly carry recent orders, so a
 batch rewrites about its own volume rather than whole months of stored rows. Merging is
 idempotent, so rerunning a batch, or resuming after a stop at any step, leaves the same table;
 after the last batch it equals a full clean of the same rows, whatever the batch boundaries.
 """
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,17 @@ PROGRESS = T.StructType([T.StructField("batch_id", T.StringType()),
                          T.StructField("last_loaded_at", T.TimestampNTZType())])
 
 
+MERGED = "_MERGED"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
@@ -61,11 +70,9 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
     """Upsert one row per business key into the day-partitioned clean table at `table`;
     return the order days rewritten. `days` may be passed when already known.
 
-    `staging` belongs to this batch alone. If it holds a complete copy, an earlier attempt may have
-    stopped while it replaced partitions, so that swap is finished before anything is merged.
+    `staging` is the folder in which all merges of this table stage their days, one merge at a time.
     """
-    if _path_exists(spark, f"{staging}/_SUCCESS"):
-        _swap_in(spark, staging, table)
+    _finish_swaps(spark, staging, table)
     keys = keys.withColumn(PARTITION, F.col("order_date"))
     if days is None:
         # One value per order day: bounded by the calendar, not by the data volume.
@@ -81,25 +88,41 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
               .agg(F.min("currency").alias("currency")))
     converted = prepare.with_rupee_amount(merged, rates).select(*CLEAN_COLUMNS, PARTITION)
     # Stage first: a table cannot be overwritten while the same job reads it.
-    converted.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-    _swap_in(spark, staging, table)
+    own = f"{staging}/{uuid.uuid4().hex}"
+    converted.write.mode("overwrite").partitionBy(PARTITION).parquet(own)
+    _swap_in(spark, own, table)
+    hadoop_path, fs = _file_system(spark, own)
+    fs.delete(hadoop_path, True)
     return days
 
 
-def _swap_in(spark: SparkSession, staging: str, table: str) -> None:
-    """Replace the partitions of `table` that `staging` has."""
-    (spark.read.parquet(staging).write.mode("overwrite")
+def _swap_in(spark: SparkSession, staged: str, table: str) -> None:
+    """Replace the partitions of `table` that `staged` has, and mark `staged` as merged."""
+    (spark.read.parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
+    mark, fs = _file_system(spark, f"{staged}/{MERGED}")
+    fs.create(mark).close()
+
+
+def _finish_swaps(spark: SparkSession, staging: str, table: str) -> None:
+    """Swap in what an interrupted merge staged completely. As every merge starts with this, there is
+    at most one such copy, and nothing was merged since."""
+    root, fs = _file_system(spark, staging)
+    for entry in fs.listStatus(root) if fs.exists(root) else []:
+        staged = entry.getPath().toString()
+        if _path_exists(spark, f"{staged}/_SUCCESS") and not _path_exists(spark, f"{staged}/{MERGED}"):
+            _swap_in(spark, staged, table)
 
 
 def load_periods(raw: DataFrame, after, grain: str) -> list:
     """Start of each load period (day, week, month, quarter or year) holding rows loaded
     after `after`."""
     pending = raw if after is None else raw.where(F.col("loaded_at") > _load_time(after))
-    start = F.date_trunc(grain, "loaded_at").cast("timestamp_ntz")
-    starts = pending.select(start.alias("p")).distinct()
+    # Dates have no time zone, so a day that starts at 01:00 somewhere still starts at midnight here.
+    day = F.col("loaded_at").cast("date")
+    starts = pending.select((day if grain == "day" else F.trunc(day, grain)).alias("p")).distinct()
     # One value per load period: bounded by the calendar, not by the data volume.
-    return sorted(r[0] for r in starts.collect())
+    return sorted(dt.datetime.combine(r[0], dt.time()) for r in starts.collect())
 
 
 def _add_months(start: dt.datetime, months: int) -> dt.datetime:
@@ -146,7 +169,7 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         (ruled.where(F.col("rule").isNotNull())
          .select(*SALES_COLUMNS, "source_file", "loaded_at", "rule")
          .write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}"))
-        merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging/{batch_id}",
+        merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging",
                          days=list(facts["days"]))
         (spark.createDataFrame([(batch_id, facts["rows"], facts["last"])], PROGRESS)
          .write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}"))

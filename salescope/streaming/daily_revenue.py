@@ -50,7 +50,7 @@ def _merge_batch(rates: DataFrame, output: str, late_after_days: int):
         spark = batch.sparkSession
         on_time = batch.where(~is_late(late_after_days) | F.col("order_date").isNull())
         days = merge_into_clean(spark, batch_keys(on_time), rates, f"{output}/clean",
-                                f"{output}/staging/{batch_id}")
+                                f"{output}/staging")
         if not days:
             return
         touched = spark.read.parquet(f"{output}/clean").where(F.col(PARTITION).isin(days))

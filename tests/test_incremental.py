@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import prepare
-from salescope.plans.incremental import restart_point, run_incremental_clean
+from salescope.plans import incremental
+from salescope.plans.incremental import batch_keys, merge_into_clean, restart_point, run_incremental_clean
 from salescope.sources.storage import shared_root
 from salescope.sources.tables import SalesTables
 from tests import frames
@@ -74,17 +75,22 @@ def test_loads_survive_another_process_time_zone(spark, process_west_of_session,
     assert sorted(r.customer_code for r in result.collect()) == ["C1", "C2", "C3"]
 
 
-def test_stop_during_the_swap_loses_nothing(spark):
+def test_stop_during_the_swap_loses_nothing(spark, monkeypatch):
     """The old partition is gone, the new one not yet there, and no progress is recorded."""
     state, rates = new_state(spark), frames.rates(spark)
     one, two = dt.date(2020, 1, 4), dt.date(2020, 1, 5)
     first = [("C0", one, (2020, 1, 6)), ("C1", two, (2020, 1, 6))]
     run_incremental_clean(spark, loaded(spark, *first), rates, state)
     raw = loaded(spark, *first, ("C2", two, (2020, 2, 6)))
-    run_incremental_clean(spark, raw, rates, state)
     folder = state.removeprefix("file:")
-    shutil.rmtree(f"{folder}/clean/order_day=2020-01-05")
-    shutil.rmtree(next(Path(folder, "progress").glob("batch=20200201*")))
+    # The merge stops after staging: its swap fails, and takes the old partition with it.
+    def stop(_, staged, table):
+        shutil.rmtree(f"{folder}/clean/order_day=2020-01-05")
+        raise InterruptedError
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "_swap_in", stop)
+        with pytest.raises(InterruptedError):
+            run_incremental_clean(spark, raw, rates, state)
     resumed = run_incremental_clean(spark, raw, rates, state)
     assert sorted(r.customer_code for r in resumed.collect()) == ["C0", "C1", "C2"]
 
@@ -95,3 +101,26 @@ def test_each_run_keeps_its_quarantine(spark):
     run_incremental_clean(spark, rejected((2020, 1, 6)), rates, state, grain="quarter")
     run_incremental_clean(spark, rejected((2020, 1, 6), (2020, 2, 6)), rates, state, grain="quarter")
     assert spark.read.parquet(f"{state}/quarantine").count() == 2
+
+
+def test_a_new_start_over_an_old_table_keeps_newer_rows(spark):
+    """Batches may be merged again, in other sizes, as after a stream lost its checkpoint."""
+    state, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
+    one, two = loaded(spark, ("C1", day, (2020, 1, 6))), loaded(spark, ("C2", day, (2020, 1, 7)))
+    for batch in (one, two, one, one.unionByName(two), one):
+        merge_into_clean(spark, batch_keys(batch), rates, f"{state}/clean", f"{state}/staging")
+    assert sorted(r.customer_code for r in spark.read.parquet(f"{state}/clean").collect()) == ["C1", "C2"]
+    assert not list(Path(state.removeprefix("file:"), "staging").iterdir())
+
+
+def test_loads_in_a_skipped_midnight_hour(spark):
+    """On 4 November 2018 the day began at 01:00 in Sao Paulo."""
+    day, before = dt.date(2018, 11, 3), spark.conf.get("spark.sql.session.timeZone")
+    raw = loaded(spark, ("C1", day, (2018, 11, 4))).unionByName(frames.txn(
+        spark, [("C2", "P1", "M1", day, 1, "5.00", "INR", dt.datetime(2018, 11, 4, 9))]))
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        found = run_incremental_clean(spark, raw, frames.rates(spark), new_state(spark), grain="day").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r.customer_code for r in found) == ["C1", "C2"]
