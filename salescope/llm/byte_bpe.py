@@ -2,16 +2,17 @@
 
 A sequence of tokens is the BPE encoding of its bytes exactly when every two neighbours are: the
 merges, applied to the bytes of both, give the two back. So the encoding of each prefix of a text
-is the encoding of a shorter prefix plus one token, and one left-to-right pass finds it. The
-transducer's state holds what later bytes can still decide: for every prefix at which an unfinished
-token may begin, where that token stands in the trie of the vocabulary and the tokens not yet
-emitted. A token leaves as soon as all of these agree on it, at the latest when no vocabulary entry
-reaches back over it. States and arcs are made when a text first needs them and then reused.
+is the encoding of a shorter prefix plus one token, and one left-to-right pass finds that last token
+for every prefix. The transducer's state holds what this needs: for every prefix at which an unfinished
+token may begin, where that token stands in the trie of the vocabulary and the token before it. The
+encodings of these prefixes agree up to a point not far back, and the tokens before it leave. States and
+arcs are made when a text first needs them and then reused.
 """
 
 import base64
 import codecs
 import hashlib
+import math
 from array import array
 
 import numpy as np
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 
 # The split of a text into pieces that are encoded separately, as published with the rank files.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# What a Python worker remembers; when full it starts anew, so memory stays bounded.
+# What a Python worker remembers. States start anew when there are too many, words that weren't seen
+# for long are forgotten.
 MAX_STATES = 200_000
 MAX_WORDS = 300_000
 MAX_WORD_CHARS = 64
+# Bytes of one piece after which settled tokens leave.
+WINDOW = 4096
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -41,87 +45,126 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        # The trie of the vocabulary: all proper prefixes of tokens, numbered; the root is 0.
-        prefixes = {token[:end] for token in ranks for end in range(1, len(token))}
-        self.node_of = {prefix: number for number, prefix in enumerate(sorted(prefixes), 1)}
-        self.node_of[b""] = 0
-        self.bytes_of = [b"", *sorted(prefixes)]
+        self.length = {rank: len(token) for token, rank in ranks.items()}
+        # The trie of the vocabulary. Its nodes are the proper prefixes of tokens; the root is 0.
+        nodes = {b"": 0}
+        for token in ranks:
+            for end in range(1, len(token)):
+                nodes.setdefault(token[:end], len(nodes))
+        self.depth = [len(prefix) for prefix in nodes]
+        # By 256 * node + byte: the token that ends here (or -1) and the node that follows (or 0).
+        self.steps = {256 * nodes[read[:-1]] + read[-1]: (ranks.get(read, -1), nodes.get(read, 0))
+                      for read in nodes.keys() | ranks.keys() if read}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        """A state is a tuple of open starts (trie node, last token before it, tokens not yet
-        emitted), the start at the current position last."""
-        start = ((0, -1, ()),)
+        """A state is a tuple of open starts (trie node, last token before it), the start at the
+        current position last."""
+        start = ((0, -1),)
         self.number_of, self.states = {start: 0}, [start]
-        self.arcs: dict[int, tuple[tuple[int, ...], int]] = {}  # by 256 * state + byte
-
-    def merge(self, data: bytes) -> list[int]:
-        """The merges applied one by one, lowest rank first. Only for pairs of tokens."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks) + 1), i)
-                           for i in range(len(parts) - 1))
-            if rank > len(self.ranks):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+        self.arcs: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
+
+    def _halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that the last merge of a token joined; none for a single byte."""
+        if token not in self.halves:
+            data = self.token_bytes[token]
+            parts = [data[i:i + 1] for i in range(len(data))]
+            while len(parts) > 2:
+                rank, at = min((self.ranks.get(parts[i] + parts[i + 1], math.inf), i) for i in range(len(parts) - 1))
+                if rank == math.inf:
+                    raise ValueError("the vocabulary's ranks aren't from merges")
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.halves[token]
 
     def neighbours(self, left: int, right: int) -> bool:
-        """Whether `right` can follow `left` in an encoding (-1: nothing precedes)."""
+        """Whether `right` can follow `left` in an encoding (-1: nothing precedes).
+
+        Both are taken apart again at their common border, the later merge first. They fit unless two
+        parts that lay there at the same time would have been merged before the parts were used up.
+        """
+        if left < 0:
+            return True
         fits = self.fits.get((left, right))
         if fits is None:
-            if len(self.fits) > 20 * MAX_STATES:
+            if len(self.fits) > 10 * MAX_STATES:
                 self.fits.clear()
-            tokens = [right] if left < 0 else [left, right]
-            fits = self.merge(b"".join(self.token_bytes[t] for t in tokens)) == tokens
-            self.fits[left, right] = fits
+            fits = self.fits[left, right] = self._fits(left, right)
         return fits
 
-    def _arc(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
-        """Tokens emitted and next state on reading a byte."""
-        step, open_starts, ended = bytes((byte,)), [], None
-        for node, last, waiting in self.states[state]:
-            read = self.bytes_of[node] + step
-            token = self.ranks.get(read)
-            if ended is None and token is not None and self.neighbours(last, token):
-                ended = (0, token, (*waiting, token))
-            child = self.node_of.get(read)
-            if child is not None:
-                open_starts.append((child, last, waiting))
+    def _fits(self, left: int, right: int) -> bool:
+        left_ends = right_ends = math.inf
+        while True:
+            left_half, right_half = self._halves(left), self._halves(right)
+            left_made, right_made = left if left_half else -1, right if right_half else -1
+            merged = self.ranks.get(self.token_bytes[left] + self.token_bytes[right])
+            # Of equal merges the leftmost goes first.
+            if merged is not None and max(left_made, right_made) < merged < left_ends and merged <= right_ends:
+                return False
+            if left_made > right_made:
+                left, left_ends = left_half[1], left
+            elif right_half:
+                right, right_ends = right_half[0], right
+            else:
+                return True
+
+    def _arc(self, state: int, byte: int) -> tuple[int, int]:
+        """The last token of the prefix that ends with a byte, and the next state."""
+        open_starts, ended, step = [], None, self.steps.get
+        for node, last in self.states[state]:
+            token, child = step(256 * node + byte, (-1, 0))
+            if token >= 0 and ended is None and self.neighbours(last, token):
+                ended = token
+            if child:
+                open_starts.append((child, last))
         if ended is None:
             raise ValueError("the vocabulary lacks single bytes or its ranks aren't from merges")
-        open_starts.append(ended)
-        shared = 0
-        least = min(len(waiting) for _, _, waiting in open_starts)
-        while shared < least and len({waiting[shared] for _, _, waiting in open_starts}) == 1:
-            shared += 1
-        emitted = ended[2][:shared]
-        following = tuple((node, last, waiting[shared:]) for node, last, waiting in open_starts)
+        open_starts.append((0, ended))
+        following = tuple(open_starts)
         number = self.number_of.get(following)
         if number is None:
             number = self.number_of[following] = len(self.states)
             self.states.append(following)
-        self.arcs[256 * state + byte] = emitted, number
-        return emitted, number
+        self.arcs[256 * state + byte] = ended, number
+        return ended, number
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        tokens, state, known = [], 0, self.arcs.get
-        for byte in piece:
-            arc = known(256 * state + byte)
-            if arc is None:
-                if len(self.states) > 2 * MAX_STATES:  # within one very long piece
-                    state = self._restart(state)
-                    known = self.arcs.get
-                arc = self._arc(state, byte)
-            emitted, state = arc
-            if emitted:
-                tokens += emitted
-        waiting = self.states[state][-1][2]
-        return tokens + list(waiting) if waiting else tokens
+        tokens, lasts, state, arcs = [], [], 0, self.arcs
+        for start in range(0, len(piece), WINDOW):
+            if start:
+                settled = self._settled(state, lasts)
+                tokens += self._walk_back(lasts, settled)
+                del lasts[:settled]
+            for byte in piece[start:start + WINDOW]:
+                try:
+                    last, state = arcs[256 * state + byte]
+                except KeyError:
+                    if len(self.states) > MAX_STATES:
+                        state = self._restart(state)
+                        arcs = self.arcs
+                    last, state = self._arc(state, byte)
+                lasts.append(last)
+        return tokens + self._walk_back(lasts, len(lasts))
+
+    def _walk_back(self, lasts: list[int], end: int) -> list[int]:
+        """The encoding of the first `end` bytes from the last token of each prefix."""
+        tokens = []
+        while end > 0:
+            tokens.append(lasts[end - 1])
+            end -= self.length[tokens[-1]]
+        return tokens[::-1]
+
+    def _settled(self, state: int, lasts: list[int]) -> int:
+        """Where the encodings of all open starts still agree: later bytes change nothing before."""
+        ends = {len(lasts) - self.depth[node] for node, _ in self.states[state]}
+        while len(ends) > 1:
+            furthest = max(ends)
+            ends.remove(furthest)
+            ends.add(furthest - self.length[lasts[furthest - 1]])
+        return ends.pop()
 
     def _restart(self, state: int) -> int:
         """Forget all states but one and return its new number."""
@@ -135,20 +178,33 @@ class BpeTransducer:
 
 class WordCache(dict):
     """The ids, as int32 bytes, of words seen before; others are split and encoded. `before` is
-    what precedes each word: a space or nothing."""
+    what precedes each word: a space or nothing. When the cache is full, its words become the old ones,
+    and those of them that don't occur again are forgotten when it is full the next time."""
 
     def __init__(self, transducer: BpeTransducer, pieces, before: str):
         super().__init__()
-        self.transducer, self.pieces, self.before = transducer, pieces, before
+        self.transducer, self.pieces, self.before, self.old = transducer, pieces, before, {}
+        self.parts: dict[str, bytes] = {}  # of words with punctuation, as "word", "word," and "word."
+
+    def _part(self, piece: str) -> bytes:
+        found = self.parts.get(piece)
+        if found is None:
+            found = array("i", self.transducer.encode(piece.encode())).tobytes()
+            if len(piece) <= MAX_WORD_CHARS:
+                if len(self.parts) >= MAX_WORDS:
+                    self.parts.clear()
+                self.parts[piece] = found
+        return found
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i")
-        text = self.before + word
-        for piece in (text,) if word.isalpha() else self.pieces.findall(text):
-            ids.extend(self.transducer.encode(piece.encode()))
-        found = ids.tobytes()
+        found = self.old.get(word)
+        if found is None:
+            text = self.before + word
+            found = b"".join([self._part(piece) for piece in
+                              ((text,) if word.isalpha() else self.pieces.findall(text))])
         if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS:
+            if len(self) >= MAX_WORDS // 2:
+                self.old = dict(self)
                 self.clear()
             self[word] = found
         return found
