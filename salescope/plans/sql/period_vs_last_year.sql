@@ -18,11 +18,12 @@ sales AS (
 grouped AS (SELECT zone, false AS is_total, * EXCLUDE (zone) FROM sales UNION ALL SELECT NULL, true, * EXCLUDE (zone) FROM sales),
 lost AS (SELECT zone, is_total, count(*) AS n FROM (SELECT zone, is_total, customer_code FROM grouped GROUP BY ALL HAVING NOT bool_or(now)) GROUP BY ALL),
 sums AS (
-  SELECT zone, is_total,
+  SELECT g.zone, g.is_total,
          coalesce(sum(sales_amount_inr) FILTER (WHERE now), 0) AS r1, coalesce(sum(sales_amount_inr) FILTER (WHERE NOT now), 0) AS r0,
          coalesce(sum(sales_qty) FILTER (WHERE now), 0) AS q1, coalesce(sum(sales_qty) FILTER (WHERE NOT now), 0) AS q0,
          count(DISTINCT customer_code) FILTER (WHERE now) AS c1, count(DISTINCT customer_code) FILTER (WHERE NOT now) AS c0
-  FROM grouped GROUP BY zone, is_total)
+  FROM (SELECT DISTINCT zone, is_total FROM grouped UNION SELECT NULL, true) g
+  LEFT JOIN grouped s ON s.zone IS NOT DISTINCT FROM g.zone AND s.is_total = g.is_total GROUP BY g.zone, g.is_total)
 SELECT s.zone, s.is_total, r1 AS revenue_inr, r0 AS revenue_inr_prior, cast(r1 - r0 AS double) / nullif(cast(r0 AS double), 0) * 100 AS revenue_growth_pct,
        q1 AS sales_qty, q0 AS sales_qty_prior, c1 AS active_customers, c0 AS active_customers_prior, coalesce(l.n, 0) AS churned_customers,
        coalesce(cast(l.n AS double) / nullif(c0, 0), 0) AS churn_rate
