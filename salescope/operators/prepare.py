@@ -168,10 +168,11 @@ def with_date_parts(sales: DataFrame) -> DataFrame:
 
 
 def build_sales_star(clean: DataFrame, customers: DataFrame = None, products: DataFrame = None,
-                     markets: DataFrame = None) -> DataFrame:
+                     markets: DataFrame = None, keep: tuple = ()) -> DataFrame:
     """Attach dimension attributes and date parts to every clean row. Joins are many-to-one on
     unique master keys, so no row is lost or repeated; unknown codes get NULL attributes.
-    Dimensions left out are not joined, and their attribute columns are NULL-free absent."""
+    Dimensions left out are not joined, and their attribute columns are absent. `keep` names further
+    columns of `clean` to carry along."""
     star = clean
     if customers is not None:
         star = star.join(customers.select("customer_code", "customer_name"), "customer_code",
@@ -185,7 +186,7 @@ def build_sales_star(clean: DataFrame, customers: DataFrame = None, products: Da
     wanted = list(CLEAN_COLUMNS)
     wanted += [c for c, dim in (("customer_name", customers), ("product_type", products),
                                 ("market_name", markets), ("zone", markets)) if dim is not None]
-    return star.select(*wanted, "year", "month", "month_name")
+    return star.select(*wanted, *keep, "year", "month", "month_name")
 
 
 def dimension_key_check(customers: DataFrame, products: DataFrame,

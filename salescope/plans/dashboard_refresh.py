@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salescope.operators import dashboard
-from salescope.plans.cleaning_job import run_cleaning, write_star
+from salescope.plans.cleaning_job import run_star
 from salescope.plans.reports import DASHBOARD_YEARS
 from salescope.sources.storage import run_folder, write_table
 from salescope.sources.tables import SalesTables
@@ -34,8 +34,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output: str = None) ->
     and return a manifest of (table_name, row_count, path)."""
     t = SalesTables(spark, data_dir)
     output = output or run_folder(spark, "refresh_dashboard")
-    clean = run_cleaning(t.txn_raw, t.rates, f"{output}/cleaning").clean
-    star = write_star(clean, t, f"{output}/star")
+    star = run_star(t, f"{output}/star").clean
     manifest = []
     for name, table in dashboard_tables(star, t.customers, t.products).items():
         path = f"{output}/dashboard/{name}"
