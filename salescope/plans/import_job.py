@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.sources.export_csv import accepted_rows, parse_export_lines, rejected_lines
+from salescope.sources.export_csv import (accepted_rows, parse_export_lines, rejected_lines,
+                                          with_outcome)
 from salescope.sources.export_files import read_export_files
 from salescope.sources.storage import run_folder, write_table
 from salescope.sources.tables import read_table
@@ -20,13 +21,8 @@ class ImportResult:
 def import_export_lines(lines: DataFrame, output: str) -> ImportResult:
     """Parse every line once and write it once, under `output`/lines: accepted rows and rejected
     lines are its partitions `outcome=accepted` and `outcome=rejected`, each split by order year."""
-    parsed = parse_export_lines(lines)
-    rejected = F.col("reason").isNotNull()
-    stored = write_table(
-        parsed.withColumn("line", F.when(rejected, F.col("line")))
-        .withColumn("outcome", F.when(rejected, "rejected").otherwise("accepted"))
-        .withColumn("order_year", F.year("order_date")),
-        f"{output}/lines", partition_by=("outcome", "order_year"))
+    stored = write_table(with_outcome(parse_export_lines(lines)), f"{output}/lines",
+                         partition_by=("outcome", "order_year"))
     return ImportResult(accepted_rows(stored.where(F.col("outcome") == "accepted")),
                         rejected_lines(stored.where(F.col("outcome") == "rejected")))
 

@@ -2,9 +2,8 @@
 
 Shuffle partitions are sized from the input volume so each holds about `target_partition_mb`
 of data, adaptive execution coalesces small partitions and splits skewed ones, and file splits
-match the same target. Streaming state lives in RocksDB on executor disks, with changelog
-checkpoints, rather than on the JVM heap: the line ingest keeps one key per line ever seen,
-which outgrows memory on a large feed. Nothing here is required for correctness, and a
+match the same target. State of streaming queries lives in RocksDB on executor disks, with changelog
+checkpoints, rather than on the JVM heap; the streams of this library keep none. Nothing here is required for correctness, and a
 streaming query keeps the state store it started with (Spark records it in the checkpoint).
 """
 
