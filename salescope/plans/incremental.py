@@ -88,8 +88,9 @@ def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, tab
               .agg(F.min("currency").alias("currency")))
     converted = prepare.with_rupee_amount(merged, rates).select(*CLEAN_COLUMNS, PARTITION)
     # Stage first: a table cannot be overwritten while the same job reads it.
+    # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
     own = f"{staging}/{uuid.uuid4().hex}"
-    converted.write.mode("overwrite").partitionBy(PARTITION).parquet(own)
+    converted.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(own)
     _swap_in(spark, own, table)
     hadoop_path, fs = _file_system(spark, own)
     fs.delete(hadoop_path, True)
