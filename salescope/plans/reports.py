@@ -10,9 +10,9 @@ is many-to-one and therefore never changes the rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import (activity, approx, companies, customers, dashboard, forecast,
-                                 markets, measures, periods, prepare, products, profile, revisions,
-                                 trends)
+from salescope.operators import (activity, approx, baskets, churn_risk, companies, customers, dashboard,
+                                 forecast, markets, measures, periods, prepare, prices, products, profile,
+                                 revisions, trends)
 from salescope.sources.storage import run_folder, write_table
 from salescope.sources.tables import SalesTables
 
@@ -354,3 +354,25 @@ def forecast_market_revenue(spark, data_dir, first_month="2020-01-01", months=6,
     found = write_table(forecast.forecast_market_revenue(clean, first_month, months), f"{output}/forecast")
     write_table(forecast.forecast_accuracy(found, clean), f"{output}/accuracy")
     return found
+
+
+# Checks and patterns in the clean fact.
+
+def suspicious_sales_prices(spark, data_dir, max_deviations=5):
+    return prices.suspicious_sales_prices(clean_fact(_tables(spark, data_dir)).checkpoint(), max_deviations)
+
+
+def products_bought_together(spark, data_dir, min_support=0.005):
+    return baskets.products_bought_together(clean_fact(_tables(spark, data_dir)), min_support)
+
+
+def predict_customer_churn(spark, data_dir, as_of="2020-04-01", days=90, output=None):
+    """Write the probabilities, and their mean squared error beside that of two simple rules, to a fresh
+    run folder (`prediction` and `accuracy`); return the probabilities."""
+    output = output or run_folder(spark, "predict_customer_churn")
+    # All that the prediction and its rules need: the days on which each customer bought.
+    bought = write_table(clean_fact(_tables(spark, data_dir)).select("customer_code", "order_date").distinct(),
+                         f"{output}/days")
+    found = write_table(churn_risk.predict_customer_churn(bought, as_of, days), f"{output}/prediction")
+    write_table(churn_risk.churn_accuracy(found, bought, as_of, days), f"{output}/accuracy")
+    return found
