@@ -1,18 +1,15 @@
 """Keep the clean fact current by merging raw loads in load order.
 
-The clean table is partitioned by order day. A batch of raw rows is validated and reduced to
-one row per business key, then merged with the stored rows of the days it touches: on a key
-clash the smallest normalised currency wins and its rupee amount is recomputed. The merged
-days are staged under a name of their own, then swapped in with a dynamic partition overwrite and
-marked as merged, and only then is the batch's last loaded_at recorded as the restart point. A swap
-that was interrupted has no mark; the next merge finishes it before it reads the table. Loads mostly carry recent orders, so a
-batch rewrites about its own volume rather than whole months of stored rows. Merging is
-idempotent, so rerunning a batch, or resuming after a stop at any step, leaves the same table;
-after the last batch it equals a full clean of the same rows, whatever the batch boundaries.
+Each batch of raw rows is validated and reduced to one row per business key, which is appended to a
+table that merges keys when it is read (`sources.merged_keys`): on a key clash the smallest normalised
+currency wins. Rupee amounts are computed on reading, at the rates then known. No stored row is
+rewritten for a late one. Rejected rows go to the quarantine, and the batch's last loaded_at is recorded
+as the restart point once its rows are stored. Merging is idempotent, so rerunning a batch, or resuming
+after a stop at any step, leaves the same table; after the last batch it equals a full clean of the same
+rows, whatever the batch boundaries.
 """
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,36 +17,21 @@ from pyspark.sql import types as T
 
 from salescope.functions.cleaning import normalized_currency
 from salescope.operators import prepare
-from salescope.schemas import (BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, MONEY,
-                               SALES_COLUMNS, TXN_RAW)
-from salescope.sources.storage import run_folder
+from salescope.schemas import BUSINESS_KEY, BUSINESS_KEY_SORT, CLEAN_COLUMNS, SALES_COLUMNS
+from salescope.sources.merged_keys import append_keys, read_keys
+from salescope.sources.storage import path_exists, run_folder
 from salescope.sources.tables import SalesTables
 
-PARTITION = "order_day"
 PROGRESS = T.StructType([T.StructField("batch_id", T.StringType()),
                          T.StructField("rows", T.LongType()),
                          T.StructField("last_loaded_at", T.TimestampNTZType())])
 
 
-MERGED = "_MERGED"
-
-
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop path and its file system."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path, fs = _file_system(spark, path)
-    return fs.exists(hadoop_path)
-
-
 def restart_point(spark: SparkSession, state: str):
     """The last loaded_at merged so far, or None before the first batch."""
-    if not _path_exists(spark, f"{state}/progress"):
+    if not path_exists(spark, f"{state}/merged_loads"):
         return None
-    return (spark.read.schema(PROGRESS).parquet(f"{state}/progress")
+    return (spark.read.schema(PROGRESS).parquet(f"{state}/merged_loads")
             .agg(F.max("last_loaded_at")).first()[0])
 
 
@@ -65,54 +47,9 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     return valid.groupBy(*BUSINESS_KEY_SORT).agg(F.min("currency").alias("currency"))
 
 
-def merge_into_clean(spark: SparkSession, keys: DataFrame, rates: DataFrame, table: str,
-                     staging: str, days: list = None) -> list:
-    """Upsert one row per business key into the day-partitioned clean table at `table`;
-    return the order days rewritten. `days` may be passed when already known.
-
-    `staging` is the folder in which all merges of this table stage their days, one merge at a time.
-    """
-    _finish_swaps(spark, staging, table)
-    keys = keys.withColumn(PARTITION, F.col("order_date"))
-    if days is None:
-        # One value per order day: bounded by the calendar, not by the data volume.
-        days = [r[0] for r in keys.select(PARTITION).distinct().collect()]
-    if not days:
-        return days
-    candidates = keys.select(*BUSINESS_KEY, "currency", PARTITION)
-    if _path_exists(spark, table):
-        stored = (spark.read.parquet(table).where(F.col(PARTITION).isin(days))
-                  .select(*BUSINESS_KEY, "currency", PARTITION))
-        candidates = candidates.unionByName(stored)
-    merged = (candidates.groupBy(*BUSINESS_KEY_SORT, PARTITION)
-              .agg(F.min("currency").alias("currency")))
-    converted = prepare.with_rupee_amount(merged, rates).select(*CLEAN_COLUMNS, PARTITION)
-    # Stage first: a table cannot be overwritten while the same job reads it.
-    # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-    own = f"{staging}/{uuid.uuid4().hex}"
-    converted.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(own)
-    _swap_in(spark, own, table)
-    hadoop_path, fs = _file_system(spark, own)
-    fs.delete(hadoop_path, True)
-    return days
-
-
-def _swap_in(spark: SparkSession, staged: str, table: str) -> None:
-    """Replace the partitions of `table` that `staged` has, and mark `staged` as merged."""
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table))
-    mark, fs = _file_system(spark, f"{staged}/{MERGED}")
-    fs.create(mark).close()
-
-
-def _finish_swaps(spark: SparkSession, staging: str, table: str) -> None:
-    """Swap in what an interrupted merge staged completely. As every merge starts with this, there is
-    at most one such copy, and nothing was merged since."""
-    root, fs = _file_system(spark, staging)
-    for entry in fs.listStatus(root) if fs.exists(root) else []:
-        staged = entry.getPath().toString()
-        if _path_exists(spark, f"{staged}/_SUCCESS") and not _path_exists(spark, f"{staged}/{MERGED}"):
-            _swap_in(spark, staged, table)
+def read_clean(spark: SparkSession, table: str, rates: DataFrame, days: list = None) -> DataFrame:
+    """The clean fact as merged so far, or the part of it with the given order days."""
+    return prepare.with_rupee_amount(read_keys(spark, table, days), rates).select(*CLEAN_COLUMNS)
 
 
 def load_periods(raw: DataFrame, after, grain: str) -> list:
@@ -146,10 +83,10 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
                           grain: str = "month", max_batches: int = None) -> DataFrame:
     """Merge every load period not yet merged, oldest first; return the clean table.
 
-    `state` holds the clean table, the per-batch quarantine and the progress log. Stopping
+    `state` holds the merged keys, the per-batch quarantine and the progress log. Stopping
     after `max_batches` and calling again resumes from the recorded restart point.
     """
-    table = f"{state}/clean"
+    table = f"{state}/keys"
     after = restart_point(spark, state)
     done = 0
     for start in load_periods(raw, after, grain):
@@ -163,27 +100,16 @@ def run_incremental_clean(spark: SparkSession, raw: DataFrame, rates: DataFrame,
         # Named by where it starts from, so only a rerun of the same batch replaces its files.
         batch_id = f"{start:%Y%m%d}" + (f"-after-{after:%Y%m%d%H%M%S%f}" if after else "")
         ruled = batch.withColumn("rule", prepare.first_failed_rule())
-        # One small job: the order days the batch touches and its last load time.
-        day = F.when(F.col("rule").isNull(), F.col("order_date"))
-        facts = ruled.agg(F.collect_set(day).alias("days"), F.count(F.lit(1)).alias("rows"),
-                          F.max("loaded_at").alias("last")).first()
+        facts = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last")).first()
         (ruled.where(F.col("rule").isNotNull())
          .select(*SALES_COLUMNS, "source_file", "loaded_at", "rule")
          .write.mode("overwrite").parquet(f"{state}/quarantine/batch_id={batch_id}"))
-        merge_into_clean(spark, batch_keys(batch), rates, table, f"{state}/staging",
-                         days=list(facts["days"]))
+        append_keys(batch_keys(batch), table)
         (spark.createDataFrame([(batch_id, facts["rows"], facts["last"])], PROGRESS)
-         .write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{state}/merged_loads/batch={batch_id}"))
         after = facts["last"]
         done += 1
-    if not _path_exists(spark, table):
-        return spark.createDataFrame([], _clean_schema())
-    return spark.read.parquet(table).select(*CLEAN_COLUMNS)
-
-
-def _clean_schema() -> T.StructType:
-    fields = [f for f in TXN_RAW.fields if f.name in SALES_COLUMNS]
-    return T.StructType(fields + [T.StructField("sales_amount_inr", MONEY)])
+    return read_clean(spark, table, rates)
 
 
 def clean_sales_incremental(spark: SparkSession, data_dir: str, state: str = None,

@@ -28,6 +28,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/salescope/{job}/{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The path as Spark's file systems take it, and the file system it lies in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = hadoop_path(spark, path)
+    return fs.exists(found)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> DataFrame:
     """Write df as Parquet (partitioned when asked) and return the table read back, which also
     cuts the lineage of whatever produced it."""

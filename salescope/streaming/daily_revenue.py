@@ -6,7 +6,7 @@ late rows go to their own table through an exactly-once file sink and stay out o
 On-time rows must be cleaned as in the batch job, including the rule that the surviving row of
 a business key is the one with the smallest currency. A later arrival can therefore replace a
 survivor, which an append-only streaming aggregate cannot retract. Each micro-batch is instead
-merged by key into a day-partitioned clean table, and the totals of the days it touched are
+appended to a table that merges keys when it is read, and the totals of the days it touched are
 recomputed and swapped in with a dynamic partition overwrite. Both steps are
 idempotent, so the checkpoint's replay of an unfinished batch after a restart changes nothing.
 """
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salescope.plans.incremental import PARTITION, batch_keys, merge_into_clean
+from salescope.plans.incremental import batch_keys, read_clean
 from salescope.schemas import MONEY_SUM, TXN_RAW
+from salescope.sources.merged_keys import append_keys
 
+PARTITION = "order_day"
 DAILY_COLUMNS = ("order_date", "market_code", "revenue_inr", "sales_qty", "transaction_count")
 
 
@@ -49,11 +51,13 @@ def _merge_batch(rates: DataFrame, output: str, late_after_days: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         on_time = batch.where(~is_late(late_after_days) | F.col("order_date").isNull())
-        days = merge_into_clean(spark, batch_keys(on_time), rates, f"{output}/clean",
-                                f"{output}/staging")
+        keys = batch_keys(on_time)
+        # One value per order day: bounded by the calendar, not by the data volume.
+        days = [row[0] for row in keys.select("order_date").distinct().collect()]
         if not days:
             return
-        touched = spark.read.parquet(f"{output}/clean").where(F.col(PARTITION).isin(days))
+        append_keys(keys, f"{output}/keys")
+        touched = read_clean(spark, f"{output}/keys", rates, days)
         # The totals hold one row per market and day, so one task per day writes one file.
         (daily_market_totals(touched).withColumn(PARTITION, F.col("order_date"))
          .repartition(PARTITION)

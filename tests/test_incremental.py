@@ -1,17 +1,15 @@
 """The incremental merge: resumable, idempotent, and equal to a full clean at the end."""
 
 import datetime as dt
-import shutil
 import time
 import uuid
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import prepare
-from salescope.plans import incremental
-from salescope.plans.incremental import batch_keys, merge_into_clean, restart_point, run_incremental_clean
+from salescope.plans.incremental import batch_keys, read_clean, restart_point, run_incremental_clean
+from salescope.sources import merged_keys
 from salescope.sources.storage import shared_root
 from salescope.sources.tables import SalesTables
 from tests import frames
@@ -75,26 +73,50 @@ def test_loads_survive_another_process_time_zone(spark, process_west_of_session,
     assert sorted(r.customer_code for r in result.collect()) == ["C1", "C2", "C3"]
 
 
-def test_stop_during_the_swap_loses_nothing(spark, monkeypatch):
-    """The old partition is gone, the new one not yet there, and no progress is recorded."""
+@pytest.mark.parametrize("step", ["changes stored", "base half written"])
+def test_a_stop_loses_nothing(spark, monkeypatch, step):
+    """The batch after the first stops before its progress is recorded."""
     state, rates = new_state(spark), frames.rates(spark)
-    one, two = dt.date(2020, 1, 4), dt.date(2020, 1, 5)
+    one, two = dt.date(2020, 1, 4), dt.date(2020, 2, 5)
     first = [("C0", one, (2020, 1, 6)), ("C1", two, (2020, 1, 6))]
     run_incremental_clean(spark, loaded(spark, *first), rates, state)
     raw = loaded(spark, *first, ("C2", two, (2020, 2, 6)))
-    folder = state.removeprefix("file:")
-    # The merge stops after staging: its swap fails, and takes the old partition with it.
-    def stop(_, staged, table):
-        shutil.rmtree(f"{folder}/clean/order_day=2020-01-05")
+
+    def stop(_, table):
+        if step == "base half written":
+            left = loaded(spark, ("C9", one, (2020, 1, 6))).select(*merged_keys.KEYS.names)
+            left.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/000002-part/base")
         raise InterruptedError
     with monkeypatch.context() as patch:
-        patch.setattr(incremental, "_swap_in", stop)
+        patch.setattr(merged_keys, "_write_base", stop)
         with pytest.raises(InterruptedError):
             run_incremental_clean(spark, raw, rates, state)
+    found = read_clean(spark, f"{state}/keys", rates)
+    assert sorted(r.customer_code for r in found.collect()) == ["C0", "C1", "C2"]
     resumed = run_incremental_clean(spark, raw, rates, state)
     assert sorted(r.customer_code for r in resumed.collect()) == ["C0", "C1", "C2"]
 
 
+def test_a_late_sale_rewrites_nothing(spark):
+    """Only the new row is written; the smallest currency of a key still wins."""
+    table, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
+    def sale(customer, currency):
+        return batch_keys(frames.txn(spark, [(customer, "P1", "M1", day, 1, "5.00", currency)]))
+    many = batch_keys(loaded(spark, *((f"C{n}", day, (2020, 1, 6)) for n in range(50_000))))
+    merged_keys.append_keys(many.unionByName(sale("C", "USD")), table)
+    files = {row[0] for row in spark.read.parquet(f"{table}/*/base").select(F.input_file_name()).distinct().collect()}
+    merged_keys.append_keys(sale("C", "INR"), table)
+    merged_keys.append_keys(sale("late", "USD"), table)
+    assert {row[0] for row in spark.read.parquet(f"{table}/*/base").select(F.input_file_name()).distinct().collect()} == files
+    found = {r.customer_code: r for r in read_clean(spark, table, rates, [day]).collect()}
+    assert len(found) == 50_002 and found["C"].sales_amount_inr == 5 and found["late"].sales_amount_inr == 375
+    assert read_clean(spark, table, rates, [dt.date(2020, 1, 5)]).count() == 0
+    # Merging at once gives the same rows, and leaves two folders behind: the first changes and this base.
+    merged_keys.append_keys(sale("late", "USD"), table, merge_share=0)
+    assert {r.customer_code: r for r in read_clean(spark, table, rates).collect()} == found
+    assert len(merged_keys.superseded(spark, table)) == 2
+
+
 def test_each_run_keeps_its_quarantine(spark):
     state, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
     rejected = lambda *loads: loaded(spark, *((None, day, load) for load in loads))
@@ -108,9 +130,8 @@ def test_a_new_start_over_an_old_table_keeps_newer_rows(spark):
     state, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
     one, two = loaded(spark, ("C1", day, (2020, 1, 6))), loaded(spark, ("C2", day, (2020, 1, 7)))
     for batch in (one, two, one, one.unionByName(two), one):
-        merge_into_clean(spark, batch_keys(batch), rates, f"{state}/clean", f"{state}/staging")
-    assert sorted(r.customer_code for r in spark.read.parquet(f"{state}/clean").collect()) == ["C1", "C2"]
-    assert not list(Path(state.removeprefix("file:"), "staging").iterdir())
+        merged_keys.append_keys(batch_keys(batch), state)
+    assert sorted(r.customer_code for r in read_clean(spark, state, rates).collect()) == ["C1", "C2"]
 
 
 def test_loads_in_a_skipped_midnight_hour(spark):
