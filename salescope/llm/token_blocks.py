@@ -27,6 +27,7 @@ BLOCK_TOKENS = 1 << 20
 LANES = 1024
 STEPS_PER_RESTART = 256
 SCALE_BITS = 18
+# So many words are remembered, none of them longer than this.
 MAX_WORDS = 1_500_000
 MAX_WORD_CHARS = 64
 
@@ -113,7 +114,7 @@ def decode_block(block: dict, table: FrequencyTable) -> np.ndarray:
 
 class WordEncoder(dict):
     """Word to ids (little-endian uint32 bytes) by a tokenizer that never looks across white
-    space. Words not seen before go through the tokenizer together, then stay remembered."""
+    space. Words not seen before go through the tokenizer together; all but long ones stay remembered."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
@@ -137,8 +138,16 @@ class WordEncoder(dict):
         for words, ids in zip(split, found):
             fresh.update(compress(words, map(not_, ids)))
         self._learn(fresh)
-        return [b"".join([known or self[word] for known, word in zip(ids, words)])
-                for ids, words in zip(found, split)]
+        encoded = [b"".join([known or self[word] for known, word in zip(ids, words)])
+                   for ids, words in zip(found, split)]
+        # Long words hardly ever return, and a few encoded files would fill the memory.
+        for word in fresh:
+            if len(word) > MAX_WORD_CHARS:
+                match = self.with_tail.fullmatch(word)
+                for part in (word, *(match.groups() if match else ())):
+                    if len(part) > MAX_WORD_CHARS:
+                        self.pop(part, None)
+        return encoded
 
     def _learn(self, words: set) -> None:
         plain, other, tails = [], [], {}

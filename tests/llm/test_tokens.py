@@ -73,6 +73,16 @@ def test_damaged_block_is_noticed():
         token_blocks.decode_block(block, table)
 
 
+def test_long_words_are_encoded_but_not_remembered(tokenizer_dir):
+    with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_blocks.WordEncoder(file.read())
+    texts = ["short " + "blob" * 500, "blob" * 500 + "!? again", "q7" * 300 + " short", "ok" + "!" * 200]
+    expected = [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    for _ in range(2):
+        assert encoder.encode(texts) == expected
+        assert {"short", "again"} <= set(encoder) and max(map(len, encoder)) <= token_blocks.MAX_WORD_CHARS
+
+
 @pytest.mark.parametrize("block_tokens", [token_blocks.BLOCK_TOKENS, 500])
 def test_token_files(spark, documents, corpus, tokenizer_dir, tmp_path, monkeypatch, block_tokens):
     monkeypatch.setattr(token_blocks, "BLOCK_TOKENS", block_tokens)
