@@ -46,16 +46,29 @@ def _current(spark: SparkSession, table: str) -> str:
     return (_generations(spark, table) or ["000000"])[-1]
 
 
-def append_keys(keys: DataFrame, table: str, merge_share: float = MERGE_SHARE) -> None:
-    """Merge rows with a valid business key and a currency into the table, one writer at a time."""
-    spark = keys.sparkSession
-    folder = f"{table}/{_current(spark, table)}"
+def append_changes(keys: DataFrame, table: str) -> None:
+    """Add rows with a valid business key and a currency to the table, one writer at a time. After the
+    last of several appends, `merge_changes` keeps the table quick to read."""
+    folder = f"{table}/{_current(keys.sparkSession, table)}"
     keys.select(*KEYS.names).write.mode("append").parquet(f"{folder}/changes")
+
+
+def merge_changes(spark: SparkSession, table: str, merge_share: float = MERGE_SHARE) -> None:
+    """Write a new base if the changes have grown to `merge_share` of the present one."""
+    folder = f"{table}/{_current(spark, table)}"
+    if not path_exists(spark, f"{folder}/changes"):
+        return
     base = input_bytes(spark, f"{folder}/base") if path_exists(spark, f"{folder}/base") else 0
     if input_bytes(spark, f"{folder}/changes") >= merge_share * base:
         _write_base(spark, table)
 
 
+def append_keys(keys: DataFrame, table: str, merge_share: float = MERGE_SHARE) -> None:
+    """Append rows as `append_changes` does, then merge the changes if they have grown enough."""
+    append_changes(keys, table)
+    merge_changes(keys.sparkSession, table, merge_share)
+
+
 def _write_base(spark: SparkSession, table: str) -> None:
     following = int(_current(spark, table).partition("-")[0]) + 1
     # Rebalancing gathers a month into few files and splits one that is too large for a task.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salescope.operators import prepare
 from salescope.plans.incremental import batch_keys, read_clean, restart_point, run_incremental_clean
 from salescope.sources import merged_keys
-from salescope.sources.storage import shared_root
+from salescope.sources.storage import hadoop_path, shared_root
 from salescope.sources.tables import SalesTables
 from tests import frames
 
@@ -145,3 +145,17 @@ def test_loads_in_a_skipped_midnight_hour(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(r.customer_code for r in found) == ["C1", "C2"]
+
+
+def test_a_run_of_many_batches_writes_one_base(spark, monkeypatch):
+    state, rates, written = new_state(spark), frames.rates(spark), []
+    write_base = merged_keys._write_base
+    monkeypatch.setattr(merged_keys, "_write_base", lambda *args: (written.append(args), write_base(*args)))
+    raw = loaded(spark, *((f"C{day}", dt.date(2020, 1, 4), (2020, 1, day)) for day in (6, 7, 9)))
+    found = run_incremental_clean(spark, raw, rates, state, grain="day")
+    assert sorted(r.customer_code for r in found.collect()) == ["C6", "C7", "C9"]
+    assert len(written) == 1
+    # The rows set aside for the batches are gone, the recorded loads stay.
+    assert spark.read.parquet(f"{state}/merged_loads").count() == 3
+    root, fs = hadoop_path(spark, f"{state}/staging")
+    assert not len(fs.listStatus(root))
