@@ -26,6 +26,8 @@ MAX_DEGREE = 16
 # Filters stop growing the largest direction here, so the others don't drown in its rounding errors.
 MAX_GROWTH = 1e8
 BOUND_STEPS = 8
+# Every pass starts one task for so many bytes of vectors, so small tables don't pay for empty tasks.
+TASK_BYTES = 8 << 20
 # Residuals, and eigenvalues, below this share of the largest eigenvalue are rounding errors.
 PRECISION = 1e-14
 
@@ -35,6 +37,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def gathered(fit: DataFrame, rows: int, dimension: int) -> DataFrame:
+    """`fit` in as few partitions as its size needs, however many it was computed in."""
+    return fit.coalesce(max(1, math.ceil(rows * dimension * 8 / TASK_BYTES)))
+
+
 def covariance_times(fit: DataFrame, mean: np.ndarray, rows: int):
     """A function that multiplies a matrix by the covariance of the column `x` of `fit`, in one pass
     that sums inside every task before anything is exchanged."""
@@ -137,7 +144,7 @@ def whiten(embeddings: DataFrame, components: int = 4, id_col: str = "vec_id",
     if not trace:
         return rows.sparkSession.createDataFrame([], f"vec_id {rows.schema['vec_id'].dataType.simpleString()}, {result}")
     mean = np.array([own / n for own in sums])
-    multiply = covariance_times(fit, mean, n)
+    multiply = covariance_times(gathered(fit, n, len(sums)), mean, n)
     values, vectors = leading_components(multiply, len(sums), min(components, len(sums)))
     real = values > 1e3 * PRECISION * values[0]
     values, axes = values[real], vectors[:, real] / np.sqrt(values[real])

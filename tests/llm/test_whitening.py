@@ -43,3 +43,11 @@ def test_without_variance(spark):
         assert whitening.whiten(frame(spark, vectors)).count() == 0
     line = whitening.whiten(frame(spark, [[float(i), 0.0] for i in range(5)])).toPandas()
     assert set(line.component) == {1} and math.isclose(line.explained[0], 1)
+
+
+def test_small_tables_are_read_in_few_tasks(spark):
+    """However many partitions the vectors were computed in."""
+    fit = spark.range(0, 1000, 1, 40).selectExpr("array(id, -id) AS x")
+    assert whitening.gathered(fit, 1000, 2).rdd.getNumPartitions() == 1
+    assert whitening.gathered(fit, 3 * whitening.TASK_BYTES // 16, 2).rdd.getNumPartitions() == 3
+    assert whitening.gathered(fit, 10 ** 9, 2).rdd.getNumPartitions() == 40
