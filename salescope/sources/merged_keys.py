@@ -5,12 +5,14 @@ smallest currency counts. That makes the order of merges and repeated merges irr
 appends its rows: a late sale rewrites nothing, and a batch that was stopped is simply merged again.
 
 The table is a row of generations. Each holds a `base` (one row per key, partitioned by order month)
-and the `changes` appended since. Once the changes have grown to a share of the base, both are written
-as the base of the next generation, which counts from the moment its write is complete. As each base is
-larger than the one before by that share, all bases together take a fixed multiple of the last one.
-Earlier generations stay for those still reading them; `superseded` names them for whoever cleans up.
+and the `changes` appended since. Once the changes have grown to a share of the table, the order months
+they fall in are written as the base of the next generation, which counts from the moment its write is
+complete. Of each month the newest base counts, so sales that arrive in the order of their days are
+merged about once, however large the table has become. What newer bases replace stays for those still
+reading it; `superseded` names it for whoever cleans up.
 """
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from salescope.sources.storage import hadoop_path, path_exists
 
 MONTH = "order_month"
 KEYS = T.StructType([TXN_RAW[name] for name in (*BUSINESS_KEY, "currency")])
-# Changes of this size, as a share of the base, are merged into a new base.
+# Changes of this size, as a share of all months' bases, are merged into a new base.
 MERGE_SHARE = 0.25
 
 
@@ -34,12 +36,34 @@ def _generations(spark: SparkSession, table: str) -> list:
     return sorted(name for name in names if path_exists(spark, f"{table}/{name}/base/_SUCCESS"))
 
 
+def _folders(spark: SparkSession, path: str) -> list:
+    """The folders in a folder, if it exists."""
+    root, fs = hadoop_path(spark, path)
+    return [entry.getPath() for entry in (fs.listStatus(root) if fs.exists(root) else []) if entry.isDirectory()]
+
+
+def _months(spark: SparkSession, table: str) -> dict:
+    """The folder with the newest base of each order month, by the month's first day."""
+    return {dt.date.fromisoformat(folder.getName().partition("=")[2]): folder.toString()
+            for name in _generations(spark, table) for folder in _folders(spark, f"{table}/{name}/base")
+            if folder.getName().startswith(f"{MONTH}=")}
+
+
 def superseded(spark: SparkSession, table: str) -> list:
-    """Folders that no new reader uses: earlier generations, and bases whose write was stopped."""
-    root, fs = hadoop_path(spark, table)
-    current = _current(spark, table)
-    return [entry.getPath().toString() for entry in (fs.listStatus(root) if fs.exists(root) else [])
-            if entry.getPath().getName() != current]
+    """Folders that no new reader uses: merged changes, months with a newer base, and bases whose write
+    was stopped. A generation of which nothing is used is named as a whole."""
+    current, used, found = _current(spark, table), set(_months(spark, table).values()), []
+    for generation in _folders(spark, table):
+        if generation.getName() == current:
+            continue
+        parts = [folder.toString() for folder in _folders(spark, f"{generation.toString()}/base")]
+        if used.isdisjoint(parts):
+            found.append(generation.toString())
+        else:
+            found += [part for part in parts if part not in used]
+            found += [folder.toString() for folder in _folders(spark, generation.toString())
+                      if folder.getName() == "changes"]
+    return found
 
 
 def _current(spark: SparkSession, table: str) -> str:
@@ -54,11 +78,11 @@ def append_changes(keys: DataFrame, table: str) -> None:
 
 
 def merge_changes(spark: SparkSession, table: str, merge_share: float = MERGE_SHARE) -> None:
-    """Write a new base if the changes have grown to `merge_share` of the present one."""
+    """Write the changed months anew if the changes have grown to `merge_share` of all months' bases."""
     folder = f"{table}/{_current(spark, table)}"
     if not path_exists(spark, f"{folder}/changes"):
         return
-    base = input_bytes(spark, f"{folder}/base") if path_exists(spark, f"{folder}/base") else 0
+    base = sum(input_bytes(spark, month) for month in _months(spark, table).values())
     if input_bytes(spark, f"{folder}/changes") >= merge_share * base:
         _write_base(spark, table)
 
@@ -70,31 +94,35 @@ def append_keys(keys: DataFrame, table: str, merge_share: float = MERGE_SHARE) -
 
 
 def _write_base(spark: SparkSession, table: str) -> None:
-    following = int(_current(spark, table).partition("-")[0]) + 1
+    current = _current(spark, table)
+    following = int(current.partition("-")[0]) + 1
+    changes = spark.read.schema(KEYS).parquet(f"{table}/{current}/changes")
+    # One value per order month: bounded by the calendar, not by the data volume.
+    months = {row[0] for row in changes.select(F.trunc("order_date", "month")).distinct().collect()}
     # Rebalancing gathers a month into few files and splits one that is too large for a task.
-    (read_keys(spark, table).withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
+    (_merged(spark, table, months).withColumn(MONTH, F.trunc("order_date", "month")).hint("rebalance", MONTH)
      .sortWithinPartitions(MONTH, "order_date")
      .write.partitionBy(MONTH).parquet(f"{table}/{following:06}-{uuid.uuid4().hex}/base"))
 
 
+def _merged(spark: SparkSession, table: str, months: set = None) -> DataFrame:
+    """One row per business key with its smallest currency: the bases of all order months or of those
+    given, and all changes."""
+    bases = [path for month, path in sorted(_months(spark, table).items()) if months is None or month in months]
+    changes = f"{table}/{_current(spark, table)}/changes"
+    # The months lie below several bases, so they are read as plain folders, not as one table's partitions.
+    base = (spark.read.schema(KEYS).option("recursiveFileLookup", "true").parquet(*bases) if bases
+            else spark.createDataFrame([], KEYS))
+    if not path_exists(spark, changes):
+        return base
+    changed = spark.read.schema(KEYS).parquet(changes)
+    return ((base.unionByName(changed) if bases else changed)
+            .groupBy(*BUSINESS_KEY_SORT).agg(F.min("currency").alias("currency")).select(*KEYS.names))
+
+
 def read_keys(spark: SparkSession, table: str, days: list = None) -> DataFrame:
     """One row per business key with its smallest currency, of all sales or those of some order days.
     Without changes since the last base this is a plain scan."""
-    folder = f"{table}/{_current(spark, table)}"
-    parts = []
-    if path_exists(spark, f"{folder}/base"):
-        base = spark.read.schema(T.StructType([*KEYS, T.StructField(MONTH, T.DateType())])).parquet(f"{folder}/base")
-        if days is not None:
-            base = base.where(F.col(MONTH).isin(sorted({day.replace(day=1) for day in days})))
-        parts.append(base.select(*KEYS.names))
-    changed = path_exists(spark, f"{folder}/changes")
-    if changed:
-        parts.append(spark.read.schema(KEYS).parquet(f"{folder}/changes"))
-    if not parts:
-        return spark.createDataFrame([], KEYS)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    if days is not None:
-        rows = rows.where(F.col("order_date").isin(days))
-    if not changed:
-        return rows
-    return rows.groupBy(*BUSINESS_KEY_SORT).agg(F.min("currency").alias("currency")).select(*KEYS.names)
+    if days is None:
+        return _merged(spark, table)
+    return _merged(spark, table, {day.replace(day=1) for day in days}).where(F.col("order_date").isin(days))

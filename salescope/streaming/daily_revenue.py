@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salescope.plans.incremental import batch_keys, read_clean
+from salescope.plans.incremental import read_clean, valid_rows
 from salescope.schemas import MONEY_SUM, TXN_RAW
 from salescope.sources.merged_keys import append_keys
 
@@ -51,12 +51,13 @@ def _merge_batch(rates: DataFrame, output: str, late_after_days: int):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         on_time = batch.where(~is_late(late_after_days) | F.col("order_date").isNull())
-        keys = batch_keys(on_time)
+        # Repeated keys are merged by the table, once for the batch and what is stored of its months.
+        rows = valid_rows(on_time)
         # One value per order day: bounded by the calendar, not by the data volume.
-        days = [row[0] for row in keys.select("order_date").distinct().collect()]
+        days = [row[0] for row in rows.select("order_date").distinct().collect()]
         if not days:
             return
-        append_keys(keys, f"{output}/keys")
+        append_keys(rows, f"{output}/keys")
         touched = read_clean(spark, f"{output}/keys", rates, days)
         # The totals hold one row per market and day, so one task per day writes one file.
         (daily_market_totals(touched).withColumn(PARTITION, F.col("order_date"))

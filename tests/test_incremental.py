@@ -117,6 +117,24 @@ def test_a_late_sale_rewrites_nothing(spark):
     assert len(merged_keys.superseded(spark, table)) == 2
 
 
+def test_a_merge_writes_only_the_changed_months(spark):
+    table, rates = new_state(spark), frames.rates(spark)
+    january, february = dt.date(2020, 1, 4), dt.date(2020, 2, 4)
+    def merge(*sales):
+        merged_keys.append_keys(batch_keys(loaded(spark, *((c, day, (2020, 3, 1)) for c, day in sales))), table, merge_share=0)
+    def months():
+        root, fs = hadoop_path(spark, f"{table}/*/base/order_month=*")
+        return [entry.getPath().getName() for entry in fs.globStatus(root)]
+    merge(("C1", january), ("C2", february))
+    merge(("C3", february), ("C2", february))
+    assert sorted(months()) == ["order_month=2020-01-01", "order_month=2020-02-01", "order_month=2020-02-01"]
+    assert sorted(r.customer_code for r in read_clean(spark, table, rates).collect()) == ["C1", "C2", "C3"]
+    assert [r.customer_code for r in read_clean(spark, table, rates, [january]).collect()] == ["C1"]
+    # The first changes as a whole, and of the first base the month that was merged again and later changes.
+    unused = merged_keys.superseded(spark, table)
+    assert len(unused) == 3 and sum(path.endswith("order_month=2020-02-01") for path in unused) == 1
+
+
 def test_each_run_keeps_its_quarantine(spark):
     state, rates, day = new_state(spark), frames.rates(spark), dt.date(2020, 1, 4)
     rejected = lambda *loads: loaded(spark, *((None, day, load) for load in loads))
