@@ -11,7 +11,7 @@ def middle_sums(counts: DataFrame, key: str, value: str, count: str = "count") -
     """For each key, the sum of its two middle values (`middle_sum`): twice the median, still an
     integer. With an odd number of values the middle one counts twice.
 
-    counts: one row per key and distinct value, a non-negative integer, with how often it occurs. A
+    counts: keys with a value, a non-negative integer, and how often it occurs; rows may repeat a value. A
     first pass counts values in logarithmic buckets, at most 90,000 a key, to find those that hold the
     middle; a second one ranks only the values in there, which differ by 0.05% at most. So no sort
     grows with the rows of a key, however many it has.
@@ -25,7 +25,8 @@ def middle_sums(counts: DataFrame, key: str, value: str, count: str = "count") -
              .withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
              .withColumn("_low", F.expr("(_total + 1) div 2")).withColumn("_high", F.expr("_total div 2 + 1"))
              .where("_before < _high AND _before + _size >= _low"))
-    ranked = bucketed.join(sizes, [key, "_bucket"]).withColumn(
+    # A bucket or two per key are left. Hashing them drops most values before anything is sorted.
+    ranked = bucketed.join(sizes.hint("shuffle_hash"), [key, "_bucket"]).withColumn(
         "_last", F.col("_before") + F.sum("_count").over(
             Window.partitionBy(key, "_bucket").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)))
 

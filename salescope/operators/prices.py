@@ -32,11 +32,12 @@ def suspicious_sales_prices(clean: DataFrame, max_deviations=5) -> DataFrame:
     # Distances are in half cents and deviations in quarter cents, the units in which they are whole.
     usual = middle_sums(prices, "product_code", "cents").withColumnRenamed("middle_sum", "half_cents")
     distance = F.abs(2 * F.col("cents") - F.col("half_cents"))
-    distances = (prices.join(usual, "product_code").groupBy("product_code", distance.alias("distance"))
-                 .agg(F.sum("count").alias("count")))
+    # One row per product is hashed in both joins, so the sales and their prices needn't be sorted.
+    distances = prices.join(usual.hint("shuffle_hash"), "product_code").select(
+        "product_code", distance.alias("distance"), "count")
     limits = usual.join(middle_sums(distances, "product_code", "distance"), "product_code")
     allowed = F.col("middle_sum").cast("decimal(20,0)") * F.lit(Decimal(str(max_deviations)))
-    return (priced.join(limits, "product_code").where(2 * distance > allowed)
+    return (priced.join(limits.hint("shuffle_hash"), "product_code").where(2 * distance > allowed)
             .select(*CLEAN_COLUMNS, (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("unit_price"),
                     (F.col("half_cents").cast("decimal(20,0)") / 200).cast("decimal(19,3)").alias("usual_price"),
                     (F.col("middle_sum").cast("decimal(20,0)") / 400).cast("decimal(20,4)").alias("usual_deviation")))

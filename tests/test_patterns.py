@@ -48,6 +48,25 @@ def test_prices_beyond_the_limit_only(spark):
     assert prices.suspicious_sales_prices(sold.limit(0)).count() == 0
 
 
+def test_middle_sums_of_values_in_several_rows(spark):
+    rows = [("a", 4, 2), ("a", 4, 1), ("a", 9, 1), ("a", 1, 1), ("a", 9, 3), ("b", 2, 1), ("b", 2, 1), ("b", 7, 2)]
+    found = middle_sums(spark.createDataFrame(rows, "key string, value long, count long"), "key", "value")
+    assert {r.key: r.middle_sum for r in found.collect()} == {"a": 13, "b": 9}
+
+
+def test_prices_are_compared_without_sorting_the_sales(spark):
+    """Sorted by product, all sales of a task would have to lie in its memory."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sold = clean(spark, [("C", "P", D(2020, 1, 1), 1, price) for price in (8, 9, 25)]).checkpoint()
+        plan = prices.suspicious_sales_prices(sold)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sales_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in sales_join
+
+
 @pytest.mark.parametrize("share", [0.05, 0.1, 0.25])
 def test_baskets_equal_counting_all_pairs(spark, share):
     rng = random.Random(8)
