@@ -42,8 +42,8 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 class BpeTransducer:
     """Encodes byte strings by merge ranks; see the module's description."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], max_states: int):
+        self.ranks, self.max_states = ranks, max_states
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.length = {rank: len(token) for token, rank in ranks.items()}
         # The trie of the vocabulary. Its nodes are the proper prefixes of tokens; the root is 0.
@@ -60,11 +60,12 @@ class BpeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        """A state is a tuple of open starts (trie node, last token before it), the start at the
-        current position last."""
-        start = ((0, -1),)
-        self.number_of, self.states = {start: 0}, [start]
-        self.arcs: dict[int, tuple[int, int]] = {}  # by 256 * state + byte
+        """A state lists its open starts, the one at the current position last: the trie node and the last
+        token before it by turns, in one flat tuple, as a worker holds very many. So it ends with the last
+        token of the prefix that led to it, which `ends` repeats for quick access."""
+        start = (0, -1)
+        self.number_of, self.states, self.ends = {start: 0}, [start], [-1]
+        self.arcs: dict[int, int] = {}  # the next state by 256 * state + byte
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens that the last merge of a token joined; none for a single byte."""
@@ -89,7 +90,7 @@ class BpeTransducer:
             return True
         fits = self.fits.get((left, right))
         if fits is None:
-            if len(self.fits) > 10 * MAX_STATES:
+            if len(self.fits) > 2 * self.max_states:
                 self.fits.clear()
             fits = self.fits[left, right] = self._fits(left, right)
         return fits
@@ -110,29 +111,31 @@ class BpeTransducer:
             else:
                 return True
 
-    def _arc(self, state: int, byte: int) -> tuple[int, int]:
-        """The last token of the prefix that ends with a byte, and the next state."""
-        open_starts, ended, step = [], None, self.steps.get
-        for node, last in self.states[state]:
+    def _arc(self, state: int, byte: int) -> int:
+        """The state that follows when a byte is read."""
+        open_starts, ended, step, flat = [], None, self.steps.get, iter(self.states[state])
+        for node, last in zip(flat, flat):
             token, child = step(256 * node + byte, (-1, 0))
             if token >= 0 and ended is None and self.neighbours(last, token):
                 ended = token
             if child:
-                open_starts.append((child, last))
+                open_starts += child, last
         if ended is None:
             raise ValueError("the vocabulary lacks single bytes or its ranks aren't from merges")
-        open_starts.append((0, ended))
-        following = tuple(open_starts)
-        number = self.number_of.get(following)
+        number = self.arcs[256 * state + byte] = self._number((*open_starts, 0, ended))
+        return number
+
+    def _number(self, state: tuple) -> int:
+        number = self.number_of.get(state)
         if number is None:
-            number = self.number_of[following] = len(self.states)
-            self.states.append(following)
-        self.arcs[256 * state + byte] = ended, number
-        return ended, number
+            number = self.number_of[state] = len(self.states)
+            self.states.append(state)
+            self.ends.append(state[-1])
+        return number
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        tokens, lasts, state, arcs = [], [], 0, self.arcs
+        tokens, lasts, state, arcs, ends = [], [], 0, self.arcs, self.ends
         for start in range(0, len(piece), WINDOW):
             if start:
                 settled = self._settled(state, lasts)
@@ -140,13 +143,13 @@ class BpeTransducer:
                 del lasts[:settled]
             for byte in piece[start:start + WINDOW]:
                 try:
-                    last, state = arcs[256 * state + byte]
+                    state = arcs[256 * state + byte]
                 except KeyError:
-                    if len(self.states) > MAX_STATES:
+                    if len(self.states) > self.max_states:
                         state = self._restart(state)
-                        arcs = self.arcs
-                    last, state = self._arc(state, byte)
-                lasts.append(last)
+                        arcs, ends = self.arcs, self.ends
+                    state = self._arc(state, byte)
+                lasts.append(ends[state])
         return tokens + self._walk_back(lasts, len(lasts))
 
     def _walk_back(self, lasts: list[int], end: int) -> list[int]:
@@ -159,7 +162,7 @@ class BpeTransducer:
 
     def _settled(self, state: int, lasts: list[int]) -> int:
         """Where the encodings of all open starts still agree: later bytes change nothing before."""
-        ends = {len(lasts) - self.depth[node] for node, _ in self.states[state]}
+        ends = {len(lasts) - self.depth[node] for node in self.states[state][::2]}
         while len(ends) > 1:
             furthest = max(ends)
             ends.remove(furthest)
@@ -170,10 +173,7 @@ class BpeTransducer:
         """Forget all states but one and return its new number."""
         current = self.states[state]
         self._forget()
-        number = self.number_of.setdefault(current, len(self.states))
-        if number == len(self.states):
-            self.states.append(current)
-        return number
+        return self._number(current)
 
 
 class WordCache(dict):
@@ -181,9 +181,10 @@ class WordCache(dict):
     what precedes each word: a space or nothing. When the cache is full, its words become the old ones,
     and those of them that don't occur again are forgotten when it is full the next time."""
 
-    def __init__(self, transducer: BpeTransducer, pieces, before: str):
+    def __init__(self, transducer: BpeTransducer, pieces, before: str, max_words: int):
         super().__init__()
         self.transducer, self.pieces, self.before, self.old = transducer, pieces, before, {}
+        self.max_words = max_words
         self.parts: dict[str, bytes] = {}  # of words with punctuation, as "word", "word," and "word."
 
     def _part(self, piece: str) -> bytes:
@@ -191,7 +192,7 @@ class WordCache(dict):
         if found is None:
             found = array("i", self.transducer.encode(piece.encode())).tobytes()
             if len(piece) <= MAX_WORD_CHARS:
-                if len(self.parts) >= MAX_WORDS:
+                if len(self.parts) >= self.max_words:
                     self.parts.clear()
                 self.parts[piece] = found
         return found
@@ -203,7 +204,7 @@ class WordCache(dict):
             found = b"".join([self._part(piece) for piece in
                               ((text,) if word.isalpha() else self.pieces.findall(text))])
         if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS // 2:
+            if len(self) >= self.max_words // 2:
                 self.old = dict(self)
                 self.clear()
             self[word] = found
@@ -211,13 +212,14 @@ class WordCache(dict):
 
 
 class Codec:
-    """Text to ids and back for one vocabulary."""
+    """Text to ids and back for one vocabulary. `memory` is the part of MAX_STATES and MAX_WORDS that it
+    may remember; with less it encodes the same, but slower."""
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        self.transducer = BpeTransducer(parse_ranks(rank_file))
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, memory: float = 1.0):
+        self.transducer = BpeTransducer(parse_ranks(rank_file), int(memory * MAX_STATES))
         pieces = regex.compile(pattern)
-        self.spaced = WordCache(self.transducer, pieces, " ")
-        self.first = WordCache(self.transducer, pieces, "")
+        self.spaced = WordCache(self.transducer, pieces, " ", int(memory * MAX_WORDS))
+        self.first = WordCache(self.transducer, pieces, "", int(memory * MAX_WORDS))
         self.loose_space = regex.compile(r" (?!\S)")
         self.word_space = regex.compile(r" (?=\S)")
         tokens = self.transducer.token_bytes
@@ -249,15 +251,15 @@ class Codec:
         return decoded.hexdigest()
 
 
-_codecs: dict[bytes, Codec] = {}
+_codecs: dict[tuple[bytes, float], Codec] = {}
 
 
-def _codec(rank_file: bytes) -> Codec:
+def _codec(rank_file: bytes, memory: float = 1.0) -> Codec:
     """One codec per Python worker, kept from task to task."""
-    key = hashlib.sha256(rank_file).digest()
+    key = hashlib.sha256(rank_file).digest(), memory
     if key not in _codecs:
         _codecs.clear()
-        _codecs[key] = Codec(rank_file)
+        _codecs[key] = Codec(rank_file, memory=memory)
     return _codecs[key]
 
 
@@ -268,17 +270,20 @@ def with_token_ids(documents: DataFrame, rank_file: bytes, text_col: str = "text
     `ids_col` or `digest_col` are replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
-    # Arrow holds the ids in 4 bytes each; as Python objects those of one batch would fill a worker.
+    # Arrow holds the ids in 4 bytes each; as Python objects those of one batch would fill a worker. A
+    # batch of them and the table being written need room, so the codec remembers half as much.
     @F.arrow_udf("ids array<int>, digest string")
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ids, digests = _codec(shared.value), [np.empty(0, np.int32)], []
+        pa.default_memory_pool().release_unused()  # what earlier batches and steps left in this worker
+        codec, ids, bounds, digests = _codec(shared.value, memory=0.5), array("i"), [0], []
         for text in texts:
-            ids.append(codec.encode(text.as_py()))
-            digests.append(codec.decoded_sha256(ids[-1]))
-        bounds = pa.array(np.cumsum([len(own) for own in ids]), pa.int32())
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids))),
-             pa.array(digests, pa.string())], names=["ids", "digest"])
+            own = codec.encode(text.as_py())
+            ids.frombytes(own.tobytes())
+            bounds.append(len(ids))
+            digests.append(codec.decoded_sha256(own))
+        held = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), held),
+                                           pa.array(digests, pa.string())], names=["ids", "digest"])
 
     encoded = encode(F.coalesce(F.col(text_col), F.lit("")))
     return documents.withColumns({ids_col: encoded["ids"], digest_col: encoded["digest"]})

@@ -42,6 +42,15 @@ def test_transducer_equals_merging(ranks, library, monkeypatch, states):
         assert "".join(codec.decode_stream(ids, chunk=3)) == text
 
 
+def test_a_codec_with_little_memory_encodes_the_same(ranks, library):
+    """Invented words, many more than it may remember."""
+    rng, codec = random.Random(2), byte_bpe.Codec(ranks, memory=0.001)
+    for _ in range(60):
+        text = " ".join("".join(rng.choice("aeinstr'é,") for _ in range(rng.randint(1, 9))) for _ in range(50))
+        assert codec.encode(text).tolist() == library.encode_ordinary(text)
+    assert len(codec.transducer.states) <= 202 and len(codec.spaced) + len(codec.spaced.old) <= 300
+
+
 def test_round_trip_digests(documents, corpus, ranks, library):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     encoded = [(row[0], row[1] or "", library.encode_ordinary(row[1] or "")) for row in corpus]
